@@ -34,6 +34,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from metrotrends.config import DEFAULT, Params
+from metrotrends.session import materialize
 
 # Distances this close to eps are recomputed from coordinate differences.
 _BOUNDARY_TOL = 1e-9
@@ -214,11 +215,11 @@ def _components(core_edges: DataFrame, core_ids: DataFrame, spark, max_rounds: i
     labels = core_ids.select("id", F.col("id").alias("label"))
     und = core_edges.select(F.col("id_a").alias("src"), F.col("id_b").alias("dst")).unionByName(
         core_edges.select(F.col("id_b").alias("src"), F.col("id_a").alias("dst")))
-    und = und.checkpoint()
+    und = und.transform(materialize)
     for _ in range(max_rounds):
         prop = und.join(labels, und.src == labels.id).select(F.col("dst").alias("id"), F.col("label"))
         new = labels.unionByName(prop).groupBy("id").agg(F.min("label").alias("label"))
-        new = new.checkpoint()
+        new = new.transform(materialize)
         changed = new.join(labels.withColumnRenamed("label", "_old"), "id").filter(
             F.col("label") < F.col("_old")).limit(1).count()
         labels = new
@@ -231,11 +232,11 @@ def _distributed_clusters(points: DataFrame, sizes: DataFrame, keys: list[str],
                           count_self: bool, params: Params, work_rows: int) -> DataFrame:
     spark = points.sparkSession
     blocked = _with_blocks(points, sizes, keys, params.block_rows)
-    pairs = _pairs_from_blocks(blocked, keys, _pack_count(work_rows, params.pack_rows), eps).checkpoint()
+    pairs = _pairs_from_blocks(blocked, keys, _pack_count(work_rows, params.pack_rows), eps).transform(materialize)
     ends = pairs.select(*keys, F.col("id_a").alias("id")).unionByName(pairs.select(*keys, F.col("id_b").alias("id")))
     deg = ends.groupBy(*keys, "id").agg(F.count(F.lit(1)).alias("_deg"))
     need = min_neighbors - 1 if count_self else min_neighbors
-    cores = deg.filter(F.col("_deg") >= need).select(*keys, "id").checkpoint()
+    cores = deg.filter(F.col("_deg") >= need).select(*keys, "id").transform(materialize)
     core_a = cores.select(F.col("id").alias("id_a"), F.lit(True).alias("_ca"))
     core_b = cores.select(F.col("id").alias("id_b"), F.lit(True).alias("_cb"))
     flagged = pairs.join(core_a, "id_a", "left").join(core_b, "id_b", "left").select(
@@ -268,7 +269,7 @@ def dbscan(points: DataFrame, keys: list[str], eps: float = DEFAULT.eps, min_nei
         out = dbscan(points, ["_all"], eps, min_neighbors, count_self, params)
         return out.drop("_all")
     pts = points.select(*keys, "id", "embedding")
-    sizes = group_sizes(pts, keys).checkpoint()
+    sizes = group_sizes(pts, keys).transform(materialize)
     stats = sizes.select(
         F.sum(F.when(F.col("_n") <= params.local_group_max, F.col("_n"))).alias("small_rows"),
         F.sum(F.when(F.col("_n") > params.local_group_max,

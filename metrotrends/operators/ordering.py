@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from metrotrends.session import materialize
+
 
 def dense_positions(df: DataFrame, order: list[str], name: str, partitions: int | None = None) -> DataFrame:
     """Adds ``name``: the 1-based position of each row in ascending ``order``.
@@ -15,7 +17,7 @@ def dense_positions(df: DataFrame, order: list[str], name: str, partitions: int
     the offsets. The order columns must identify a row.
     """
     n = partitions or df.sparkSession.sparkContext.defaultParallelism
-    ranged = df.repartitionByRange(n, *order).withColumn("_pid", F.spark_partition_id()).checkpoint()
+    ranged = df.repartitionByRange(n, *order).withColumn("_pid", F.spark_partition_id()).transform(materialize)
     counts = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_cnt"))
     w_off = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_pid", F.coalesce(F.sum("_cnt").over(w_off), F.lit(0)).alias("_off"))

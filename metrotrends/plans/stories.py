@@ -15,6 +15,7 @@ from metrotrends.config import DEFAULT, Params
 from metrotrends.operators.dbscan import dbscan, neighbor_pairs
 from metrotrends.operators.keywords import centroids, default_name, sample_texts, top_keywords
 from metrotrends.plans.posts import clean
+from metrotrends.session import materialize
 
 WINDOW_KEYS = ["location_id", "topic", "window_start"]
 
@@ -28,7 +29,7 @@ def clustering_input(spark: SparkSession, root: str, params: Params = DEFAULT) -
     """Clean posts with a usable embedding and their 10-minute window, materialised once."""
     c = clean(spark, root, params).filter(F.col("embedding").isNotNull())
     c = c.withColumn("window_start", window_start(F.col("ts"), params.cluster_window_s))
-    return c.checkpoint()
+    return c.transform(materialize)
 
 
 def window_members(posts: DataFrame, params: Params = DEFAULT) -> DataFrame:
@@ -47,7 +48,7 @@ def stories_from_members(members: DataFrame, posts: DataFrame, params: Params =
 def trending_stories_by_window(spark: SparkSession, root: str, params: Params = DEFAULT) -> DataFrame:
     """One row per density cluster of a (metro, topic, 10-minute window): size, keywords, name."""
     posts = clustering_input(spark, root, params)
-    members = window_members(posts, params).checkpoint()
+    members = window_members(posts, params).transform(materialize)
     return stories_from_members(members, posts, params)
 
 
@@ -79,7 +80,7 @@ def planted_story_recovery(spark: SparkSession, root: str, params: Params = DEFA
     c = clean(spark, root, params).filter(F.col("d_trend_id") > 0)
     pairs = c.groupBy("d_trend_id", "d_location_id").agg(F.count(F.lit(1)).alias("posts"))
     posts = clustering_input(spark, root, params)
-    members = window_members(posts, params).select("id", "cluster_id").checkpoint()
+    members = window_members(posts, params).select("id", "cluster_id").transform(materialize)
     tagged = members.join(posts.select("id", "d_trend_id", "d_location_id"), "id")
     clustered = tagged.filter(F.col("d_trend_id") > 0).groupBy("d_trend_id", "d_location_id").agg(
         F.count(F.lit(1)).alias("clustered"))
@@ -98,7 +99,7 @@ def planted_story_recovery(spark: SparkSession, root: str, params: Params = DEFA
 def dbscan_by_key(spark: SparkSession, root: str, params: Params = DEFAULT) -> DataFrame:
     """Density clusters of each (metro, topic) over the whole time span."""
     c = clean(spark, root, params).filter(F.col("embedding").isNotNull()).select(
-        "id", "location_id", "topic", "embedding").checkpoint()
+        "id", "location_id", "topic", "embedding").transform(materialize)
     members = dbscan(c, ["location_id", "topic"], params.eps, params.min_neighbors, params=params)
     return members.select("id", "location_id", "topic", "cluster_id", "is_core")
 
@@ -112,7 +113,7 @@ def recluster_selected_posts(spark: SparkSession, root: str, stories=DEFAULT_REC
     """Posts of chosen stories clustered together, a point counting as its own neighbour."""
     c = clean(spark, root, params).filter(
         F.col("embedding").isNotNull() & F.col("d_trend_id").isin(*stories)).select(
-        "id", "d_trend_id", "embedding").checkpoint()
+        "id", "d_trend_id", "embedding").transform(materialize)
     members = dbscan(c, [], params.eps, params.min_neighbors, count_self=True, params=params)
     return c.select("id", "d_trend_id").join(members.select("id", "cluster_id", "is_core"), "id", "left").select(
         "id", "d_trend_id", "cluster_id", F.coalesce("is_core", F.lit(False)).alias("is_core"))
@@ -140,3 +141,29 @@ def story_centroids(spark: SparkSession, root: str, params: Params = DEFAULT) ->
 def sample_messages(spark: SparkSession, root: str, params: Params = DEFAULT) -> DataFrame:
     """Up to ten oldest raw texts of each planted story in each metro."""
     return sample_texts(planted(spark, root, params), STORY_KEYS, params.samples_k)
+
+
+def planted_cells(spark: SparkSession, root: str, params: Params = DEFAULT) -> DataFrame:
+    """Cell counts of planted stories, standing in for detected trend memberships."""
+    from metrotrends.operators.grid_stats import cell_counts as cells
+
+    return cells(planted(spark, root, params), STORY_KEYS, params)
+
+
+def cell_counts(spark: SparkSession, root: str, params: Params = DEFAULT) -> DataFrame:
+    """Messages per planted story, 5-minute window and snapped 1 km cell."""
+    return planted_cells(spark, root, params).select(*STORY_KEYS, "window_start", "cell_lat", "cell_lon", "count")
+
+
+def tile_pyramid(spark: SparkSession, root: str, params: Params = DEFAULT) -> DataFrame:
+    """Cell counts rolled up to tiles at zooms 3, 6, 9 and 12."""
+    from metrotrends.operators.grid_stats import tile_pyramid as pyramid
+
+    return pyramid(planted_cells(spark, root, params), STORY_KEYS, params)
+
+
+def top_cells(spark: SparkSession, root: str, params: Params = DEFAULT) -> DataFrame:
+    """Each tile's busiest cells, capped by zoom."""
+    from metrotrends.operators.grid_stats import top_cells as busiest
+
+    return busiest(planted_cells(spark, root, params), STORY_KEYS, params)

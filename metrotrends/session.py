@@ -8,9 +8,10 @@ to every executor. Callers that run locally (tests, a laptop) set it with
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
@@ -33,23 +34,35 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, **conf)
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared folder named by the session's ``spark.checkpoint.dir``."""
-    path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        path = spark.sparkContext.getCheckpointDir()
+    """The shared folder named by the session's ``spark.checkpoint.dir``.
+
+    Where it is unset and Spark runs in local mode, a fresh folder below the
+    system temporary folder is taken (one machine is the whole cluster then);
+    on a cluster an unset folder is an error.
+    """
+    sc = spark.sparkContext
+    path = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not path:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
+        if not sc.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
+        path = tempfile.mkdtemp(prefix="metrotrends-ck-")
+        spark.conf.set("spark.checkpoint.dir", path)
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(path)
     return path.rstrip("/")
 
 
 def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
     """Use the configured checkpoint folder, or ``fallback`` where none is set."""
-    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not path:
-        path = fallback
-        spark.conf.set("spark.checkpoint.dir", path)
-    spark.sparkContext.setCheckpointDir(path)
-    return path.rstrip("/")
+    if not (spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()):
+        spark.conf.set("spark.checkpoint.dir", fallback)
+    return checkpoint_dir(spark)
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the checkpoint folder and cut its lineage."""
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint()
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
