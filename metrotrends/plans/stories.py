@@ -167,3 +167,67 @@ def top_cells(spark: SparkSession, root: str, params: Params = DEFAULT) -> DataF
     from metrotrends.operators.grid_stats import top_cells as busiest
 
     return busiest(planted_cells(spark, root, params), STORY_KEYS, params)
+
+
+def name_trends(spark: SparkSession, root: str, namer=None, params: Params = DEFAULT) -> DataFrame:
+    """A short display name per planted story and metro from its keywords, or from ``namer``."""
+    from metrotrends.operators.naming import name_with
+
+    kw = story_keywords(spark, root, params)
+    if namer is None:
+        return kw.select(*STORY_KEYS, default_name(F.col("keywords")).alias("name"))
+    samples = sample_messages(spark, root, params).select(*STORY_KEYS, "samples")
+    return name_with(kw.join(samples, STORY_KEYS, "left"), STORY_KEYS, namer)
+
+
+def stratified_post_split(spark: SparkSession, root: str, seed: int = 17, train: float = 0.5,
+                          params: Params = DEFAULT) -> DataFrame:
+    """Exactly floor(train * c) random posts of each true story go to 'train', the rest to 'test'."""
+    from metrotrends.operators.sampling import stratified_split
+
+    c = clean(spark, root, params).select("id", "d_trend_id")
+    return stratified_split(c, "d_trend_id", train, seed).select("id", "d_trend_id", "split")
+
+
+def split_half_consistency(spark: SparkSession, root: str, seed: int = 17, params: Params = DEFAULT) -> DataFrame:
+    """Windowed clusters found on each half of the posts, matched across halves by centroid.
+
+    One row per cluster of the train half: its best match in the test half of
+    the same metro and topic (cosine strictly above the local threshold) or null.
+    """
+    from metrotrends.operators.sampling import stratified_split
+    from metrotrends.operators.similarity import similar_pairs
+
+    posts = clustering_input(spark, root, params)
+    split = stratified_split(posts.select("id", "d_trend_id"), "d_trend_id", 0.5, seed).select("id", "split")
+    tagged = posts.join(split, "id").transform(materialize)
+    runs = []
+    for half in ("train", "test"):
+        p = tagged.filter(F.col("split") == half)
+        m = window_members(p, params).select("id", "cluster_id", "location_id", "topic")
+        cents = centroids(m.join(p.select("id", "embedding"), "id"), ["location_id", "topic", "cluster_id"])
+        runs.append(cents.withColumn("half", F.lit(half)))
+    both = runs[0].unionByName(runs[1]).withColumn("item", F.concat_ws(":", "half", F.col("cluster_id").cast("string")))
+    pairs = similar_pairs(both, ["location_id", "topic"], "item", "centroid", params.local_threshold,
+                          inclusive=False, params=params)
+    cross = pairs.filter(F.split("a", ":")[0] != F.split("b", ":")[0]).select(
+        "location_id", "topic", F.when(F.col("a").startswith("train"), F.col("a")).otherwise(F.col("b")).alias("tr"),
+        F.when(F.col("a").startswith("train"), F.col("b")).otherwise(F.col("a")).alias("te"), "cosine")
+    best = cross.groupBy("tr").agg(F.max_by(F.struct("te", "cosine"), "cosine").alias("_m"))
+    train_c = runs[0].select("location_id", "topic", F.concat(F.lit("train:"), F.col("cluster_id").cast("string")).alias(
+        "tr"), "cluster_id", F.col("n").alias("size"))
+    out = train_c.join(best, "tr", "left")
+    return out.select("location_id", "topic", F.col("cluster_id").alias("train_cluster"), "size",
+                      F.split(F.col("_m.te"), ":")[1].cast("long").alias("test_cluster"),
+                      F.col("_m.cosine").alias("cosine"), F.col("_m.te").isNotNull().alias("matched"))
+
+
+def embed_posts(spark: SparkSession, root: str, model=None, params: Params = DEFAULT) -> DataFrame:
+    """Normalised post texts embedded into equal-length vectors, by ``model`` or feature hashing."""
+    from metrotrends.functions.text import english_stop_words
+    from metrotrends.operators.embedding import embed
+    from metrotrends.operators.posts import normalized_text
+    from metrotrends.sources import tables
+
+    texts = normalized_text(tables.posts(spark, root), english_stop_words(spark))
+    return embed(texts, "processed_text", model=model, dim=params.vector_dim)
