@@ -19,8 +19,9 @@ CLEAN_COLUMNS = ["id", "topic", "ts", "lat", "lon", "text", "embedding", "locati
 
 
 def distinct_ids(posts: DataFrame) -> DataFrame:
-    """One row per id; rows that share an id are identical copies."""
-    return posts.dropDuplicates(["id"])
+    """One row per id. Rows that share an id are identical copies, so whole-row
+    distinct is exact and runs as a hash aggregate with map-side combining."""
+    return posts.distinct()
 
 
 def usable_embedding(emb, dim: int):
@@ -29,8 +30,12 @@ def usable_embedding(emb, dim: int):
 
 
 def checked_posts(posts: DataFrame, params: Params = DEFAULT) -> DataFrame:
-    """Distinct posts with parsed time, normalised topic and a reject reason (null when kept)."""
-    p = distinct_ids(posts)
+    """Posts with parsed time, normalised topic and a reject reason (null when kept).
+
+    The checks are per row and copies are identical, so callers filter
+    before removing copies and only kept rows are shuffled.
+    """
+    p = posts
     ts = parse_iso_instant(F.col("timestamp"))
     topic = normalize_topic(F.col("topic"))
     reason = (
@@ -46,23 +51,23 @@ def checked_posts(posts: DataFrame, params: Params = DEFAULT) -> DataFrame:
 def clean_posts(posts: DataFrame, metros: DataFrame, params: Params = DEFAULT) -> DataFrame:
     """Kept posts: parsed instant, normalised topic, usable embedding or null, nearest metro."""
     kept = checked_posts(posts, params).filter(F.col("reason").isNull())
-    kept = kept.select(
+    kept = distinct_ids(kept.select(
         "id", F.col("topic_n").alias("topic"), "ts", "lat", "lon", "text",
         usable_embedding(F.col("embedding"), params.vector_dim).alias("embedding"),
         "d_trend_id", "d_location_id",
-    )
+    ))
     return with_location(kept, metros, params.max_km).select(*CLEAN_COLUMNS)
 
 
 def rejected_posts(posts: DataFrame, params: Params = DEFAULT) -> DataFrame:
     """Quarantined posts: the raw columns and why they were rejected."""
-    return checked_posts(posts, params).filter(F.col("reason").isNotNull()).drop("ts", "topic_n")
+    return distinct_ids(checked_posts(posts, params).filter(F.col("reason").isNotNull()).drop("ts", "topic_n"))
 
 
 def clean_report(posts: DataFrame, params: Params = DEFAULT) -> DataFrame:
     """One row: rows read, repeated copies, distinct rejected and kept ids."""
     per_id = posts.groupBy("id").agg(F.count(F.lit(1)).alias("copies"))
-    checked = checked_posts(posts, params).select("id", "reason")
+    checked = distinct_ids(checked_posts(posts, params).select("id", "reason"))
     j = per_id.join(checked, "id")
     return j.agg(
         F.sum("copies").alias("read"),
@@ -74,7 +79,7 @@ def clean_report(posts: DataFrame, params: Params = DEFAULT) -> DataFrame:
 
 def located_posts(posts: DataFrame, metros: DataFrame, params: Params = DEFAULT) -> DataFrame:
     """Distinct posts with valid coordinates, their nearest metro within range and its distance."""
-    p = distinct_ids(posts.select("id", "lat", "lon")).filter(valid_lat_lon(F.col("lat"), F.col("lon")))
+    p = distinct_ids(posts.select("id", "lat", "lon").filter(valid_lat_lon(F.col("lat"), F.col("lon"))))
     return with_location(p, metros, params.max_km, keep_km=True).select("id", "location_id", "km")
 
 
@@ -95,7 +100,7 @@ def vector_status(posts: DataFrame, params: Params = DEFAULT) -> DataFrame:
 
 def normalized_text(posts: DataFrame, stop_words: list[str]) -> DataFrame:
     """Per distinct id with text: the text as the embedding model is given it."""
-    p = distinct_ids(posts.select("id", "text")).filter(F.col("text").isNotNull())
+    p = distinct_ids(posts.select("id", "text").filter(F.col("text").isNotNull()))
     return p.select("id", normalize_for_embedding(F.col("text"), stop_words).alias("processed_text"))
 
 
