@@ -82,3 +82,52 @@ def similar_trend_pairs(spark: SparkSession, root: str, params: Params = DEFAULT
     out = pairs.join(la, "a").join(lb, "b")
     return out.select(F.col("a").alias("trend_a"), F.col("b").alias("trend_b"), "topic", "location_a", "location_b",
                       "cosine", (F.col("cosine") > params.global_threshold).alias("strict"))
+
+
+# Reference SQL (DuckDB dialect).
+TRENDS_CTES = r"""
+tr AS (SELECT trend_id, arg_min(location_id, seq) AS location_id, arg_min(topic, seq) AS topic,
+              arg_min(centroid, seq) AS centroid, arg_min(event_time, seq) AS start
+       FROM detections WHERE event_type = 'TREND_ACTIVATED' GROUP BY trend_id),
+en AS (SELECT trend_id, min(event_time) AS stop FROM detections WHERE event_type = 'TREND_DEACTIVATED' GROUP BY trend_id),
+t AS (SELECT tr.*, en.stop FROM tr LEFT JOIN en USING (trend_id))
+"""
+
+
+def _with_clean(body: str) -> str:
+    from metrotrends.plans.posts import CLEAN_POSTS_CTES
+
+    return "WITH " + CLEAN_POSTS_CTES + ", " + TRENDS_CTES + ", " + body
+
+
+_MATCHES = r"""
+c AS (SELECT p.id, p.ts, t.trend_id, t.start,
+             list_inner_product(CAST(p.embedding AS DOUBLE[]), CAST(t.centroid AS DOUBLE[]))
+             / (sqrt(list_inner_product(CAST(p.embedding AS DOUBLE[]), CAST(p.embedding AS DOUBLE[])))
+                * sqrt(list_inner_product(CAST(t.centroid AS DOUBLE[]), CAST(t.centroid AS DOUBLE[])))) AS cosine
+      FROM clean p JOIN t ON p.location_id = t.location_id AND p.topic = t.topic
+                          AND t.start <= p.ts AND (t.stop IS NULL OR p.ts < t.stop)
+      WHERE p.embedding IS NOT NULL),
+m AS (SELECT id, ts, trend_id, cosine FROM c WHERE cosine > 0.8
+      QUALIFY row_number() OVER (PARTITION BY id ORDER BY start, trend_id) = 1)
+"""
+
+MATCH_POSTS_TO_TRENDS_SQL = _with_clean(_MATCHES + "SELECT id, trend_id, cosine FROM m")
+
+TREND_EXPIRY_SQL = _with_clean(_MATCHES + r""",
+agg AS (SELECT trend_id, count(*) AS matched, max(ts) AS last_ts FROM m GROUP BY trend_id)
+SELECT t.trend_id, t.start, coalesce(agg.matched, 0) AS matched,
+       greatest(t.start, coalesce(agg.last_ts, t.start)) AS last_update,
+       greatest(t.start, coalesce(agg.last_ts, t.start)) + INTERVAL 120 MINUTE AS expires_at, t.stop AS logged_end
+FROM t LEFT JOIN agg USING (trend_id)
+""")
+
+SIMILAR_TREND_PAIRS_SQL = "WITH " + TRENDS_CTES + r""",
+v AS (SELECT trend_id, topic, location_id, CAST(centroid AS DOUBLE[]) AS c,
+             sqrt(list_inner_product(CAST(centroid AS DOUBLE[]), CAST(centroid AS DOUBLE[]))) AS nrm
+      FROM t WHERE centroid IS NOT NULL AND len(centroid) > 0),
+p AS (SELECT x.trend_id AS trend_a, y.trend_id AS trend_b, x.topic, x.location_id AS location_a,
+             y.location_id AS location_b, list_inner_product(x.c, y.c) / (x.nrm * y.nrm) AS cosine
+      FROM v x JOIN v y ON x.topic = y.topic AND x.trend_id < y.trend_id WHERE x.nrm > 0 AND y.nrm > 0)
+SELECT *, cosine > 0.8 AS strict FROM p WHERE cosine >= 0.8
+"""

@@ -104,3 +104,61 @@ def points_in_cities(spark: SparkSession, root: str) -> DataFrame:
     pts = valid_heat(spark, root).select("story_id", "location_id", "ts", "x_m", "y_m")
     return S.points_in_polygons(pts, tables.city_bounds(spark, root)).select(
         "story_id", "location_id", "ts", "x_m", "y_m", "city", "state")
+
+
+# Reference SQL (DuckDB dialect).
+METROS_BY_LEVEL_SQL = r"""
+WITH m AS (SELECT DISTINCT location_id, name, state, region FROM metros)
+SELECT 'state' AS level, state AS value, list(location_id ORDER BY location_id) AS location_ids,
+       list(name ORDER BY location_id) AS names FROM m GROUP BY state
+UNION ALL
+SELECT 'region', region, list(location_id ORDER BY location_id), list(name ORDER BY location_id) FROM m GROUP BY region
+"""
+
+_CITY_JOIN = r"""
+j AS (SELECT m.location_id, c.city, c.state, c.population, CAST(len(c.rings) AS INTEGER) AS rings_n, c.rings
+      FROM (SELECT location_id, state, unnest(cities) AS city FROM metros) m
+      JOIN city_bounds c ON c.city = m.city AND c.state = m.state)
+"""
+
+CITY_METRO_JOIN_SQL = "WITH " + _CITY_JOIN + " SELECT location_id, city, state, population, rings_n FROM j"
+
+ALLOCATE_QUOTA_SQL = "WITH " + _CITY_JOIN + r""",
+p AS (SELECT * FROM j WHERE population IS NOT NULL),
+tot AS (SELECT location_id, sum(population) AS s FROM p GROUP BY location_id)
+SELECT p.location_id, p.city, p.state, p.population, CAST(floor(1000 * p.population / tot.s) AS BIGINT) AS quota
+FROM p JOIN tot USING (location_id)
+"""
+
+GRID_COVER_SQL = "WITH " + _CITY_JOIN + r""",
+pts AS (SELECT location_id, unnest(flatten(rings)) AS p FROM j),
+b AS (SELECT location_id, min(p.x) AS minx, max(p.x) AS maxx, min(p.y) AS miny, max(p.y) AS maxy
+      FROM pts GROUP BY location_id),
+g AS (SELECT *, CAST(greatest(1, floor((maxx - minx) / 1000)) AS BIGINT) AS nx,
+             CAST(greatest(1, floor((maxy - miny) / 1000)) AS BIGINT) AS ny FROM b),
+gi AS (SELECT *, unnest(range(nx)) AS i FROM g),
+gij AS (SELECT *, unnest(range(ny)) AS j FROM gi)
+SELECT location_id, CAST(i AS INTEGER) AS i, CAST(j AS INTEGER) AS j, minx + i * 1000 AS x0, miny + j * 1000 AS y0,
+       minx + i * 1000 + 1000 AS x1, miny + j * 1000 + 1000 AS y1, minx + i * 1000 + 500 AS center_x,
+       miny + j * 1000 + 500 AS center_y
+FROM gij
+"""
+
+POINTS_IN_CITIES_SQL = r"""
+WITH h AS (SELECT *, abs(x) > 180 AS m FROM heat_points),
+v AS (SELECT story_id, location_id, ts,
+             CASE WHEN m THEN x ELSE 6378137 * radians(x) END AS x_m,
+             CASE WHEN m THEN y ELSE 6378137 * asinh(tan(radians(y))) END AS y_m
+      FROM h WHERE (m AND abs(x) <= pi() * 6378137 AND abs(y) <= pi() * 6378137)
+                OR (NOT m AND abs(y) <= 85.0511287798)),
+rings AS (SELECT city, state, unnest(rings) AS ring FROM city_bounds),
+edges AS (SELECT city, state, ring[k].x AS x1, ring[k].y AS y1, ring[k + 1].x AS x2, ring[k + 1].y AS y2
+          FROM (SELECT city, state, ring, unnest(range(1, len(ring))) AS k FROM rings)),
+cities AS (SELECT DISTINCT city, state FROM city_bounds),
+hits AS (SELECT v.story_id, v.location_id, v.ts, v.x_m, v.y_m, e.city, e.state,
+                sum(CASE WHEN (e.y1 > v.y_m) <> (e.y2 > v.y_m)
+                          AND v.x_m < e.x1 + (v.y_m - e.y1) * (e.x2 - e.x1) / (e.y2 - e.y1) THEN 1 ELSE 0 END) AS c
+         FROM (SELECT *, row_number() OVER () AS rid FROM v) v JOIN edges e ON true
+         GROUP BY v.rid, v.story_id, v.location_id, v.ts, v.x_m, v.y_m, e.city, e.state)
+SELECT story_id, location_id, ts, x_m, y_m, city, state FROM hits WHERE c % 2 = 1
+"""

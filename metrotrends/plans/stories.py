@@ -231,3 +231,120 @@ def embed_posts(spark: SparkSession, root: str, model=None, params: Params = DEF
 
     texts = normalized_text(tables.posts(spark, root), english_stop_words(spark))
     return embed(texts, "processed_text", model=model, dim=params.vector_dim)
+
+
+# Reference SQL (DuckDB dialect); ``clean`` is defined by the clean-posts CTEs.
+def _clean_sql(body: str) -> str:
+    from metrotrends.plans.posts import CLEAN_POSTS_CTES
+
+    return "WITH " + CLEAN_POSTS_CTES + ", " + body
+
+
+_SNAP = "floor(floor({v} / (1000 / 111000.0) + 0.5) * (1000 / 111000.0) * 10000 + 0.5) / 10000"
+
+CELL_COUNTS_SQL = _clean_sql(r"""
+cells AS (
+  SELECT d_trend_id, location_id, to_timestamp(floor(epoch(ts) / 300) * 300) AS window_start,
+         """ + _SNAP.format(v="lat") + r""" AS cell_lat, """ + _SNAP.format(v="lon") + r""" AS cell_lon,
+         count(*) AS count
+  FROM clean WHERE d_trend_id > 0 GROUP BY ALL)
+SELECT * FROM cells
+""")
+
+_TILED = r"""
+tiled AS (
+  SELECT c.*, z.zoom, CAST(pow(2, z.zoom) AS BIGINT) AS n FROM cells c CROSS JOIN (SELECT unnest([3, 6, 9, 12]) AS zoom) z),
+tiles AS (
+  SELECT *, CAST(((floor((cell_lon + 180) / 360 * n) % n) + n) % n AS INTEGER) AS tile_x,
+         CAST(least(greatest(floor((1 - asinh(tan(radians(cell_lat))) / pi()) / 2 * n), 0), n - 1) AS INTEGER) AS tile_y
+  FROM tiled)
+"""
+
+TILE_PYRAMID_SQL = CELL_COUNTS_SQL.replace("SELECT * FROM cells", "") .rstrip() + "," + _TILED + r"""
+SELECT d_trend_id, location_id, window_start, CAST(zoom AS INTEGER) AS zoom, tile_x, tile_y,
+       sum(count) AS total_count, count(*) AS points_count
+FROM tiles GROUP BY ALL
+"""
+
+TOP_CELLS_SQL = CELL_COUNTS_SQL.replace("SELECT * FROM cells", "").rstrip() + "," + _TILED + r""",
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY d_trend_id, location_id, window_start, zoom, tile_x, tile_y
+                               ORDER BY count DESC, cell_lat, cell_lon) AS rn FROM tiles)
+SELECT d_trend_id, location_id, window_start, CAST(zoom AS INTEGER) AS zoom, tile_x, tile_y,
+       list(struct_pack(lat := cell_lat, lon := cell_lon, count := count) ORDER BY rn) AS sampled_points
+FROM ranked
+WHERE rn <= CASE zoom WHEN 3 THEN 5 WHEN 6 THEN 20 WHEN 9 THEN 50 ELSE 100 END
+GROUP BY ALL
+"""
+
+_STOP_LIST = ("['a', 'an', 'and', 'are', 'as', 'at', 'be', 'by', 'for', 'from', 'has', 'he', 'in', 'is', 'it', "
+              "'its', 'of', 'on', 'that', 'the', 'to', 'was', 'were', 'will', 'with', 'this', 'but', 'they', "
+              "'have', 'had', 'what', 'when', 'where', 'who', 'which', 'why', 'how']")
+
+STORY_KEYWORDS_SQL = _clean_sql(r"""
+p AS (SELECT id, d_trend_id, location_id, text FROM clean WHERE d_trend_id > 0),
+n AS (SELECT d_trend_id, location_id, count(*) AS big_n FROM p GROUP BY ALL),
+tk AS (SELECT d_trend_id, location_id, id,
+              list_filter(regexp_split_to_array(regexp_replace(lower(coalesce(text, '')), '[^a-z0-9\s]', ' ', 'g'),
+                                                '\s+'),
+                          lambda t: t <> '' AND NOT list_contains(""" + _STOP_LIST + r""", t)) AS toks
+       FROM p),
+ex AS (SELECT d_trend_id, location_id, id, len(toks) AS l, unnest(toks) AS term FROM tk),
+pd AS (SELECT d_trend_id, location_id, id, term, count(*) AS occ, any_value(l) AS l FROM ex GROUP BY ALL),
+pt AS (SELECT d_trend_id, location_id, term, count(*) AS df, sum(occ / l) AS tf FROM pd GROUP BY ALL),
+sc AS (SELECT pt.*, ln(n.big_n / (1 + df)) * tf AS score FROM pt JOIN n USING (d_trend_id, location_id)),
+rk AS (SELECT *, row_number() OVER (PARTITION BY d_trend_id, location_id ORDER BY round(score, 9) DESC, term) AS rn
+       FROM sc),
+top AS (SELECT d_trend_id, location_id, list(term ORDER BY rn) AS keywords, list(score ORDER BY rn) AS scores
+        FROM rk WHERE rn <= 5 GROUP BY ALL)
+SELECT n.d_trend_id, n.location_id, coalesce(top.keywords, []) AS keywords, coalesce(top.scores, []) AS scores
+FROM n LEFT JOIN top USING (d_trend_id, location_id)
+""")
+
+STORY_CENTROIDS_SQL = _clean_sql(r"""
+p AS (SELECT d_trend_id, location_id, embedding FROM clean WHERE d_trend_id > 0 AND embedding IS NOT NULL),
+e AS (SELECT d_trend_id, location_id, unnest(range(1, len(embedding) + 1)) AS i,
+             unnest(CAST(embedding AS DOUBLE[])) AS v FROM p),
+m AS (SELECT d_trend_id, location_id, i, avg(v) AS v FROM e GROUP BY ALL),
+c AS (SELECT d_trend_id, location_id, list(v ORDER BY i) AS centroid FROM m GROUP BY ALL),
+n AS (SELECT d_trend_id, location_id, count(*) AS n FROM p GROUP BY ALL)
+SELECT n.d_trend_id, n.location_id, n.n, c.centroid,
+       sqrt(list_sum(list_transform(c.centroid, lambda x: x * x))) AS norm
+FROM n JOIN c USING (d_trend_id, location_id)
+""")
+
+SAMPLE_MESSAGES_SQL = _clean_sql(r"""
+p AS (SELECT d_trend_id, location_id, text,
+             row_number() OVER (PARTITION BY d_trend_id, location_id ORDER BY ts, id) AS rn
+      FROM clean WHERE d_trend_id > 0)
+SELECT d_trend_id, location_id,
+       coalesce(list(text ORDER BY rn) FILTER (WHERE rn <= 10 AND text IS NOT NULL), []) AS samples, count(*) AS n
+FROM p GROUP BY ALL
+""")
+
+EPS_NEIGHBOR_PAIRS_SQL = _clean_sql(r"""
+p AS (SELECT id, location_id, topic, to_timestamp(floor(epoch(ts) / 600) * 600) AS window_start,
+             CAST(embedding AS DOUBLE[]) AS e FROM clean WHERE embedding IS NOT NULL)
+SELECT a.id AS id_a, b.id AS id_b, a.location_id, a.topic, a.window_start, list_distance(a.e, b.e) AS distance
+FROM p a JOIN p b ON a.location_id = b.location_id AND a.topic = b.topic AND a.window_start = b.window_start
+                 AND a.id < b.id
+WHERE list_distance(a.e, b.e) <= 0.7
+""")
+
+NAME_TRENDS_SQL = STORY_KEYWORDS_SQL.replace(
+    "SELECT n.d_trend_id, n.location_id, coalesce(top.keywords, []) AS keywords, coalesce(top.scores, []) AS scores",
+    "SELECT n.d_trend_id, n.location_id, array_to_string(coalesce(top.keywords, [])[1:3], '_') AS name")
+
+WINDOW_STATS_SQL = _clean_sql(r"""
+p AS (SELECT * FROM clean WHERE d_trend_id > 0),
+t AS (SELECT d_trend_id, location_id, min(ts) AS created, max(ts) AS last, arg_min(topic, (ts, id)) AS topic
+      FROM p GROUP BY ALL),
+act AS (SELECT DISTINCT location_id, topic, to_timestamp(floor(epoch(ts) / 300) * 300) AS ws FROM clean),
+cnt AS (SELECT d_trend_id, location_id, to_timestamp(floor(epoch(ts) / 300) * 300) AS ws, count(*) AS c
+        FROM p GROUP BY ALL)
+SELECT t.d_trend_id, t.location_id, a.ws AS window_start, a.ws + INTERVAL 5 MINUTE AS window_end,
+       coalesce(c.c, 0) AS count
+FROM t JOIN act a ON a.location_id = t.location_id AND a.topic = t.topic
+                 AND a.ws + INTERVAL 5 MINUTE > t.created AND a.ws <= t.last + INTERVAL 120 MINUTE
+LEFT JOIN cnt c ON c.d_trend_id = t.d_trend_id AND c.location_id = t.location_id AND c.ws = a.ws
+""")

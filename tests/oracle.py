@@ -34,7 +34,7 @@ def norm_value(v, digits: int = 6):
     if isinstance(v, dict):
         return tuple(sorted((norm_value(k, digits), norm_value(x, digits)) for k, x in v.items()))
     if hasattr(v, "asDict"):
-        return tuple(norm_value(x, digits) for x in v)
+        return norm_value(v.asDict(), digits)
     if isinstance(v, (list, tuple)):
         return tuple(norm_value(x, digits) for x in v)
     return v
