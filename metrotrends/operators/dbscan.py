@@ -112,8 +112,13 @@ def group_sizes(points: DataFrame, keys: list[str]) -> DataFrame:
     return points.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
 
 
-def _pack_count(total_rows: int, pack_rows: int) -> int:
-    return max(1, math.ceil(total_rows / max(1, pack_rows)))
+def _pack_count(total_rows: int, pack_rows: int, parallelism: int = 1) -> int:
+    """Packs of about ``pack_rows`` rows, and at least one per available core."""
+    return max(1, parallelism, math.ceil(total_rows / max(1, pack_rows)))
+
+
+def _parallelism(df: DataFrame) -> int:
+    return int(df.sparkSession.sparkContext.defaultParallelism)
 
 
 def _local_clusters(points: DataFrame, keys: list[str], n_packs: int, eps: float, min_neighbors: int,
@@ -207,7 +212,7 @@ def neighbor_pairs(points: DataFrame, keys: list[str], eps: float = DEFAULT.eps,
         F.sum(F.col("_n") * F.greatest(F.lit(1), F.ceil(F.col("_n") / F.lit(params.block_rows)))).alias("rows")
     ).first()["rows"] or 0
     blocked = _with_blocks(pts, sizes, keys, params.block_rows)
-    return _pairs_from_blocks(blocked, keys, _pack_count(int(work), params.pack_rows), eps)
+    return _pairs_from_blocks(blocked, keys, _pack_count(int(work), params.pack_rows, _parallelism(pts)), eps)
 
 
 def _components(core_edges: DataFrame, core_ids: DataFrame, spark, max_rounds: int = 200) -> DataFrame:
@@ -232,7 +237,8 @@ def _distributed_clusters(points: DataFrame, sizes: DataFrame, keys: list[str],
                           count_self: bool, params: Params, work_rows: int) -> DataFrame:
     spark = points.sparkSession
     blocked = _with_blocks(points, sizes, keys, params.block_rows)
-    pairs = _pairs_from_blocks(blocked, keys, _pack_count(work_rows, params.pack_rows), eps).transform(materialize)
+    pairs = _pairs_from_blocks(blocked, keys, _pack_count(work_rows, params.pack_rows, _parallelism(points)),
+                               eps).transform(materialize)
     ends = pairs.select(*keys, F.col("id_a").alias("id")).unionByName(pairs.select(*keys, F.col("id_b").alias("id")))
     deg = ends.groupBy(*keys, "id").agg(F.count(F.lit(1)).alias("_deg"))
     need = min_neighbors - 1 if count_self else min_neighbors
@@ -281,8 +287,8 @@ def dbscan(points: DataFrame, keys: list[str], eps: float = DEFAULT.eps, min_nei
     result = None
     if small_rows:
         small = pts.join(small_keys, keys, "left_semi") if big_rows else pts
-        result = _local_clusters(small, keys, _pack_count(small_rows, params.pack_rows), eps, min_neighbors,
-                                 count_self)
+        result = _local_clusters(small, keys, _pack_count(small_rows, params.pack_rows, _parallelism(pts)), eps,
+                                 min_neighbors, count_self)
     if big_rows:
         big = pts.join(big_sizes.drop("_n"), keys, "left_semi")
         dist = _distributed_clusters(big, big_sizes, keys, eps, min_neighbors, count_self, params, big_rows)

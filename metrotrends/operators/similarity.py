@@ -42,7 +42,7 @@ def similar_pairs(items: DataFrame, keys: list[str], id_col: str, vec_col: str,
         F.col("_v").isNotNull() & dim_ok)
     sizes = pts.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
     work = sizes.select(F.sum(F.col("_n") * F.ceil(F.col("_n") / F.lit(params.block_rows))).alias("w")).first()["w"]
-    n_packs = max(1, math.ceil((work or 0) / params.pack_rows))
+    n_packs = max(1, int(items.sparkSession.sparkContext.defaultParallelism), math.ceil((work or 0) / params.pack_rows))
     nb = F.greatest(F.lit(1), F.ceil(F.col("_n") / F.lit(params.block_rows))).cast("int")
     blocked = pts.join(sizes, keys).withColumn("_b", nb).withColumn(
         "_blk", F.pmod(F.xxhash64("_id"), F.col("_b")).cast("int"))

@@ -67,3 +67,29 @@ def test_normalised_text_laws(spark):
     assert got[4] == "café naïve résumé mlux"
     for t in got.values():
         assert t == t.lower() and "  " not in t and t == t.strip()
+
+
+def test_thin_by_zoom_sizes(spark, sf001):
+    from metrotrends.plans import heat
+
+    thin = heat.thin_by_zoom(spark, sf001)
+    n = {(r.story_id, r.location_id, r.ts): r["count"] for r in heat.valid_heat(spark, sf001).groupBy(
+        "story_id", "location_id", "ts").count().collect()}
+    got = thin.groupBy("story_id", "location_id", "ts", "zoom").count().collect()
+    per = {(r.story_id, r.location_id, r.ts, r.zoom): r["count"] for r in got}
+    for (s, loc, ts), c in n.items():
+        for z in (3, 6, 9, 12):
+            want = int(c * 2 ** (z - 12))
+            assert per.get((s, loc, ts, z), 0) == want
+    assert sorted(thin.collect()) == sorted(heat.thin_by_zoom(spark, sf001).collect())
+
+
+def test_hash_ranks_are_exact(spark):
+    from metrotrends.operators.sampling import hash_ranks
+
+    df = spark.range(0, 5000).select((F.col("id") % 3).alias("g"), "id")
+    r = hash_ranks(df, ["g"], 11, ["id"]).collect()
+    by = {}
+    for row in r:
+        by.setdefault(row.g, []).append(row._rank)
+    assert all(sorted(v) == list(range(1, len(v) + 1)) for v in by.values())
