@@ -12,11 +12,11 @@ CATALOG_COLUMNS = ["trend_id", "name", "topic", "location_ids", "is_global", "is
                    "expired_at", "tile_index", "timeseries_points"]
 
 
-def activations(events: DataFrame) -> DataFrame:
+def activations(events: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Each trend id's lowest-seq activation: (trend_id, seq, topic, location_id, event_time, name,
-    keywords, centroid, sample_messages)."""
+    keywords, centroid, sample_messages), or only ``columns`` of them."""
     cols = [c for c in ["seq", "topic", "location_id", "event_time", "name", "keywords", "centroid",
-                        "sample_messages"] if c in events.columns]
+                        "sample_messages"] if c in events.columns and (columns is None or c in columns)]
     act = events.filter(F.col("event_type") == EVENT_ACTIVATED)
     agg = act.groupBy("trend_id").agg(F.min_by(F.struct(*cols), F.col("seq")).alias("_a"))
     return agg.select("trend_id", *[F.col(f"_a.{c}").alias(c) for c in cols])

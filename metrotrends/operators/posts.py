@@ -48,15 +48,28 @@ def checked_posts(posts: DataFrame, params: Params = DEFAULT) -> DataFrame:
     )
 
 
-def clean_posts(posts: DataFrame, metros: DataFrame, params: Params = DEFAULT) -> DataFrame:
-    """Kept posts: parsed instant, normalised topic, usable embedding or null, nearest metro."""
+def clean_posts(posts: DataFrame, metros: DataFrame, params: Params = DEFAULT,
+                columns: list[str] | None = None) -> DataFrame:
+    """Kept posts: parsed instant, normalised topic, usable embedding or null, nearest metro.
+
+    ``columns`` narrows the output (``id`` is always kept). Copies are removed
+    on the narrowed rows, so unused columns, such as the vectors, are never read.
+    """
+    want = [c for c in CLEAN_COLUMNS if columns is None or c in columns or c == "id"]
     kept = checked_posts(posts, params).filter(F.col("reason").isNull())
-    kept = distinct_ids(kept.select(
-        "id", F.col("topic_n").alias("topic"), "ts", "lat", "lon", "text",
-        usable_embedding(F.col("embedding"), params.vector_dim).alias("embedding"),
-        "d_trend_id", "d_location_id",
-    ))
-    return with_location(kept, metros, params.max_km).select(*CLEAN_COLUMNS)
+    exprs = {
+        "id": F.col("id"), "topic": F.col("topic_n").alias("topic"), "ts": F.col("ts"), "lat": F.col("lat"),
+        "lon": F.col("lon"), "text": F.col("text"),
+        "embedding": usable_embedding(F.col("embedding"), params.vector_dim).alias("embedding"),
+        "d_trend_id": F.col("d_trend_id"), "d_location_id": F.col("d_location_id"),
+    }
+    base = [c for c in want if c != "location_id"]
+    if "location_id" in want:
+        base = list(dict.fromkeys(base + ["lat", "lon"]))
+    kept = distinct_ids(kept.select(*[exprs[c] for c in base]))
+    if "location_id" in want:
+        kept = with_location(kept, metros, params.max_km)
+    return kept.select(*want)
 
 
 def rejected_posts(posts: DataFrame, params: Params = DEFAULT) -> DataFrame:

@@ -72,7 +72,7 @@ def viewport_tiles(requests: DataFrame, tiles: DataFrame, stored=(3, 6, 9, 12))
 
 def stats_events(tiles: DataFrame, events: DataFrame) -> DataFrame:
     """Nested per-window statistics events of activated local trends."""
-    act = activations(events).select("trend_id", "topic", "location_id")
+    act = activations(events, ["topic", "location_id"]).select("trend_id", "topic", "location_id")
     lt = latest_tiles(tiles).join(act.select("trend_id"), "trend_id", "left_semi")
     per_zoom = lt.groupBy("trend_id", "window_start", "zoom").agg(
         F.sort_array(F.collect_list(F.struct(

@@ -18,7 +18,8 @@ from metrotrends.session import materialize
 
 def trend_lifetimes(events: DataFrame) -> DataFrame:
     """(trend_id, location_id, topic, centroid, start, end) of every activated trend."""
-    act = activations(events).select("trend_id", "location_id", "topic", "centroid",
+    act = activations(events, ["location_id", "topic", "centroid", "event_time"]).select(
+        "trend_id", "location_id", "topic", "centroid",
                                      F.col("event_time").alias("start"))
     ends = events.filter(F.col("event_type") == EVENT_DEACTIVATED).groupBy("trend_id").agg(
         F.min("event_time").alias("end"))
@@ -31,8 +32,8 @@ def _horizon(df: DataFrame, col: str):
 
 
 def match_posts(spark: SparkSession, root: str, params: Params = DEFAULT) -> DataFrame:
-    posts = clean(spark, root, params).filter(F.col("embedding").isNotNull()).select(
-        "id", "location_id", "topic", "ts", "embedding").transform(materialize)
+    posts = clean(spark, root, params, ["location_id", "topic", "ts", "embedding"]).filter(
+        F.col("embedding").isNotNull()).transform(materialize)
     trends = trend_lifetimes(tables.detections(spark, root))
     return match_to_live_trends(posts, trends, "id", "ts", "embedding", params.local_threshold,
                                 _horizon(posts, "ts")), posts, trends
@@ -73,7 +74,8 @@ def trend_expiry(spark: SparkSession, root: str, params: Params = DEFAULT) -> Da
 
 def similar_trend_pairs(spark: SparkSession, root: str, params: Params = DEFAULT) -> DataFrame:
     """Pairs of activated trends of one topic with centroid cosine of at least 0.8."""
-    act = activations(tables.detections(spark, root)).select("trend_id", "topic", "location_id", "centroid")
+    act = activations(tables.detections(spark, root), ["topic", "location_id", "centroid"]).select(
+        "trend_id", "topic", "location_id", "centroid")
     pairs = similar_pairs(act, ["topic"], "trend_id", "centroid", params.global_threshold, inclusive=True,
                           params=params)
     loc = act.select("trend_id", "location_id")

@@ -15,9 +15,12 @@ from metrotrends.operators import posts as P
 from metrotrends.sources import tables
 
 
-def clean(spark: SparkSession, root: str, params: Params = DEFAULT) -> DataFrame:
-    """Clean posts: one row per valid id, typed, with a usable embedding or null, located."""
-    return P.clean_posts(tables.posts(spark, root), tables.metros(spark, root), params)
+def clean(spark: SparkSession, root: str, params: Params = DEFAULT, columns: list[str] | None = None) -> DataFrame:
+    """Clean posts: one row per valid id, typed, with a usable embedding or null, located.
+
+    ``columns`` limits the output to what a job needs, so the scan reads no more.
+    """
+    return P.clean_posts(tables.posts(spark, root), tables.metros(spark, root), params, columns)
 
 
 def clean_posts(spark: SparkSession, root: str) -> DataFrame:
@@ -41,12 +44,12 @@ def normalize_post_text(spark: SparkSession, root: str) -> DataFrame:
 
 def late_posts(spark: SparkSession, root: str) -> DataFrame:
     """Posts that arrive behind a 15-minute event-time watermark."""
-    return P.late_posts(clean(spark, root), delay_s=900)
+    return P.late_posts(clean(spark, root, columns=["ts"]), delay_s=900)
 
 
 def key_activity(spark: SparkSession, root: str) -> DataFrame:
     """Posts per metro, topic and 5-minute window."""
-    c = clean(spark, root)
+    c = clean(spark, root, columns=["topic", "ts", "location_id"])
     return (
         c.groupBy("location_id", "topic", F.window("ts", "5 minutes").alias("w"))
         .agg(F.count(F.lit(1)).alias("posts"))
@@ -59,7 +62,7 @@ def export_messages_frame(spark: SparkSession, root: str) -> DataFrame:
     """Clean posts renumbered from 1 in (ts, original id) order."""
     from metrotrends.operators.ordering import dense_positions
 
-    c = clean(spark, root).select("id", "topic", "ts", "lat", "lon", "text", "d_trend_id", "d_location_id")
+    c = clean(spark, root, columns=["topic", "ts", "lat", "lon", "text", "d_trend_id", "d_location_id"])
     ranked = dense_positions(c, ["ts", "id"], "new_id")
     return ranked.select(
         F.col("new_id").alias("id"), F.col("id").alias("source_id"), "topic", "ts", "lat", "lon", "text",

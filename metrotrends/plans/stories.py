@@ -77,7 +77,7 @@ def cluster_composition(spark: SparkSession, root: str, params: Params = DEFAULT
 
 def planted_story_recovery(spark: SparkSession, root: str, params: Params = DEFAULT) -> DataFrame:
     """Per planted (story, metro): its posts, how many were clustered, and clusters it owns."""
-    c = clean(spark, root, params).filter(F.col("d_trend_id") > 0)
+    c = clean(spark, root, params, ["d_trend_id", "d_location_id"]).filter(F.col("d_trend_id") > 0)
     pairs = c.groupBy("d_trend_id", "d_location_id").agg(F.count(F.lit(1)).alias("posts"))
     posts = clustering_input(spark, root, params)
     members = window_members(posts, params).select("id", "cluster_id").transform(materialize)
@@ -98,8 +98,8 @@ def planted_story_recovery(spark: SparkSession, root: str, params: Params = DEFA
 
 def dbscan_by_key(spark: SparkSession, root: str, params: Params = DEFAULT) -> DataFrame:
     """Density clusters of each (metro, topic) over the whole time span."""
-    c = clean(spark, root, params).filter(F.col("embedding").isNotNull()).select(
-        "id", "location_id", "topic", "embedding").transform(materialize)
+    c = clean(spark, root, params, ["location_id", "topic", "embedding"]).filter(
+        F.col("embedding").isNotNull()).transform(materialize)
     members = dbscan(c, ["location_id", "topic"], params.eps, params.min_neighbors, params=params)
     return members.select("id", "location_id", "topic", "cluster_id", "is_core")
 
@@ -111,9 +111,8 @@ DEFAULT_RECLUSTER_STORIES = (1, 2, 3)
 def recluster_selected_posts(spark: SparkSession, root: str, stories=DEFAULT_RECLUSTER_STORIES,
                              params: Params = DEFAULT) -> DataFrame:
     """Posts of chosen stories clustered together, a point counting as its own neighbour."""
-    c = clean(spark, root, params).filter(
-        F.col("embedding").isNotNull() & F.col("d_trend_id").isin(*stories)).select(
-        "id", "d_trend_id", "embedding").transform(materialize)
+    c = clean(spark, root, params, ["d_trend_id", "embedding"]).filter(
+        F.col("embedding").isNotNull() & F.col("d_trend_id").isin(*stories)).transform(materialize)
     members = dbscan(c, [], params.eps, params.min_neighbors, count_self=True, params=params)
     return c.select("id", "d_trend_id").join(members.select("id", "cluster_id", "is_core"), "id", "left").select(
         "id", "d_trend_id", "cluster_id", F.coalesce("is_core", F.lit(False)).alias("is_core"))
@@ -122,32 +121,33 @@ def recluster_selected_posts(spark: SparkSession, root: str, stories=DEFAULT_REC
 STORY_KEYS = ["d_trend_id", "location_id"]
 
 
-def planted(spark: SparkSession, root: str, params: Params = DEFAULT) -> DataFrame:
+def planted(spark: SparkSession, root: str, params: Params = DEFAULT, columns: list[str] | None = None) -> DataFrame:
     """Clean posts of planted stories, the stand-in for detected trend memberships."""
-    return clean(spark, root, params).filter(F.col("d_trend_id") > 0)
+    cols = None if columns is None else list(dict.fromkeys(columns + ["d_trend_id"]))
+    return clean(spark, root, params, cols).filter(F.col("d_trend_id") > 0)
 
 
 def story_keywords(spark: SparkSession, root: str, params: Params = DEFAULT) -> DataFrame:
     """Top five TF-IDF keywords of each planted story in each metro."""
-    return top_keywords(planted(spark, root, params), STORY_KEYS, params.keywords_k)
+    return top_keywords(planted(spark, root, params, ["location_id", "text"]), STORY_KEYS, params.keywords_k)
 
 
 def story_centroids(spark: SparkSession, root: str, params: Params = DEFAULT) -> DataFrame:
     """Element-wise mean embedding of each planted story in each metro."""
-    p = planted(spark, root, params).filter(F.col("embedding").isNotNull())
+    p = planted(spark, root, params, ["location_id", "embedding"]).filter(F.col("embedding").isNotNull())
     return centroids(p, STORY_KEYS).select(*STORY_KEYS, "n", "centroid", "norm")
 
 
 def sample_messages(spark: SparkSession, root: str, params: Params = DEFAULT) -> DataFrame:
     """Up to ten oldest raw texts of each planted story in each metro."""
-    return sample_texts(planted(spark, root, params), STORY_KEYS, params.samples_k)
+    return sample_texts(planted(spark, root, params, ["location_id", "ts", "text"]), STORY_KEYS, params.samples_k)
 
 
 def planted_cells(spark: SparkSession, root: str, params: Params = DEFAULT) -> DataFrame:
     """Cell counts of planted stories, standing in for detected trend memberships."""
     from metrotrends.operators.grid_stats import cell_counts as cells
 
-    return cells(planted(spark, root, params), STORY_KEYS, params)
+    return cells(planted(spark, root, params, ["location_id", "ts", "lat", "lon"]), STORY_KEYS, params)
 
 
 def cell_counts(spark: SparkSession, root: str, params: Params = DEFAULT) -> DataFrame:
@@ -185,7 +185,7 @@ def stratified_post_split(spark: SparkSession, root: str, seed: int = 17, train:
     """Exactly floor(train * c) random posts of each true story go to 'train', the rest to 'test'."""
     from metrotrends.operators.sampling import stratified_split
 
-    c = clean(spark, root, params).select("id", "d_trend_id")
+    c = clean(spark, root, params, ["d_trend_id"])
     return stratified_split(c, "d_trend_id", train, seed).select("id", "d_trend_id", "split")
 
 
