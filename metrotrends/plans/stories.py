@@ -348,3 +348,93 @@ FROM t JOIN act a ON a.location_id = t.location_id AND a.topic = t.topic
                  AND a.ws + INTERVAL 5 MINUTE > t.created AND a.ws <= t.last + INTERVAL 120 MINUTE
 LEFT JOIN cnt c ON c.d_trend_id = t.d_trend_id AND c.location_id = t.location_id AND c.ws = a.ws
 """)
+
+
+def _dbscan_ctes(group_cols: list[str], min_others: int) -> str:
+    """CTEs over ``p(id, <group_cols>, e, ...)`` ending in members(id, cluster_id, is_core).
+
+    Neighbours are pairs of one group at Euclidean distance <= 0.7; clusters
+    are the closure of core-core links, labelled by their lowest core id.
+    """
+    same = " AND ".join(f"a.{c} = b.{c}" for c in group_cols) or "true"
+    return rf"""
+nb AS (SELECT a.id AS a, b.id AS b FROM p a JOIN p b ON {same} AND a.id <> b.id WHERE list_distance(a.e, b.e) <= 0.7),
+deg AS (SELECT a AS id, count(*) AS d FROM nb GROUP BY a),
+core AS (SELECT id FROM deg WHERE d >= {min_others}),
+ce AS (SELECT nb.a, nb.b FROM nb JOIN core ca ON ca.id = nb.a JOIN core cb ON cb.id = nb.b),
+cc(id, label) AS (SELECT id, id FROM core UNION SELECT ce.b, cc.label FROM cc JOIN ce ON ce.a = cc.id),
+lab AS (SELECT id, min(label) AS cluster_id FROM cc GROUP BY id),
+border AS (SELECT nb.b AS id, min(lab.cluster_id) AS cluster_id FROM nb JOIN lab ON lab.id = nb.a
+           WHERE nb.b NOT IN (SELECT id FROM core) GROUP BY nb.b),
+members AS (SELECT id, cluster_id, true AS is_core FROM lab UNION ALL SELECT id, cluster_id, false FROM border)
+"""
+
+
+def _recursive_clean_sql(body: str) -> str:
+    from metrotrends.plans.posts import CLEAN_POSTS_CTES
+
+    return "WITH RECURSIVE " + CLEAN_POSTS_CTES + ", " + body
+
+
+_WINDOW_POINTS = r"""
+p AS (SELECT id, location_id, topic, to_timestamp(floor(epoch(ts) / 600) * 600) AS window_start,
+             CAST(embedding AS DOUBLE[]) AS e, text, d_trend_id, d_location_id FROM clean WHERE embedding IS NOT NULL),
+""" + _dbscan_ctes(["location_id", "topic", "window_start"], 10)
+
+TRENDING_STORIES_BY_WINDOW_SQL = _recursive_clean_sql(_WINDOW_POINTS + r""",
+mp AS (SELECT m.cluster_id, p.* FROM members m JOIN p USING (id)),
+n AS (SELECT cluster_id, any_value(location_id) AS location_id, any_value(topic) AS topic,
+             any_value(window_start) AS window_start, count(*) AS big_n FROM mp GROUP BY cluster_id),
+tk AS (SELECT cluster_id, id,
+              list_filter(regexp_split_to_array(regexp_replace(lower(coalesce(text, '')), '[^a-z0-9\s]', ' ', 'g'),
+                                                '\s+'),
+                          lambda t: t <> '' AND NOT list_contains(""" + _STOP_LIST + r""", t)) AS toks
+       FROM mp),
+ex AS (SELECT cluster_id, id, len(toks) AS l, unnest(toks) AS term FROM tk),
+pd AS (SELECT cluster_id, id, term, count(*) AS occ, any_value(l) AS l FROM ex GROUP BY ALL),
+pt AS (SELECT cluster_id, term, count(*) AS df, sum(occ / l) AS tf FROM pd GROUP BY ALL),
+sc AS (SELECT pt.*, ln(n.big_n / (1 + df)) * tf AS score FROM pt JOIN n USING (cluster_id)),
+rk AS (SELECT *, row_number() OVER (PARTITION BY cluster_id ORDER BY round(score, 9) DESC, term) AS rn FROM sc),
+top AS (SELECT cluster_id, list(term ORDER BY rn) AS keywords FROM rk WHERE rn <= 5 GROUP BY cluster_id)
+SELECT n.location_id, n.topic, n.window_start, n.cluster_id, n.big_n AS size, coalesce(top.keywords, []) AS keywords,
+       array_to_string(coalesce(top.keywords, [])[1:3], '_') AS name
+FROM n LEFT JOIN top USING (cluster_id)
+""")
+
+CLUSTER_COMPOSITION_SQL = _recursive_clean_sql(_WINDOW_POINTS + r""",
+mp AS (SELECT m.cluster_id, p.d_trend_id, p.d_location_id FROM members m JOIN p USING (id)),
+s AS (SELECT cluster_id, d_trend_id, count(*) AS c FROM mp GROUP BY ALL),
+l AS (SELECT cluster_id, d_location_id, count(*) AS c FROM mp GROUP BY ALL),
+sm AS (SELECT cluster_id, map_from_entries(list(struct_pack(k := d_trend_id, v := c))) AS story_counts,
+              sum(c) AS size, max(c) AS top FROM s GROUP BY cluster_id),
+lm AS (SELECT cluster_id, map_from_entries(list(struct_pack(k := d_location_id, v := c))) AS location_counts
+       FROM l GROUP BY cluster_id)
+SELECT cluster_id, CAST(size AS BIGINT) AS size, story_counts, location_counts, top / size AS purity
+FROM sm JOIN lm USING (cluster_id)
+""")
+
+PLANTED_STORY_RECOVERY_SQL = _recursive_clean_sql(_WINDOW_POINTS + r""",
+pairs AS (SELECT d_trend_id, d_location_id, count(*) AS posts FROM clean WHERE d_trend_id > 0 GROUP BY ALL),
+mp AS (SELECT m.cluster_id, p.d_trend_id, p.d_location_id FROM members m JOIN p USING (id)),
+cl AS (SELECT d_trend_id, d_location_id, count(*) AS clustered FROM mp WHERE d_trend_id > 0 GROUP BY ALL),
+pc AS (SELECT cluster_id, d_trend_id, d_location_id, count(*) AS c FROM mp GROUP BY ALL),
+sz AS (SELECT cluster_id, count(*) AS size FROM mp GROUP BY cluster_id),
+own AS (SELECT d_trend_id, d_location_id, count(*) AS clusters FROM pc JOIN sz USING (cluster_id)
+        WHERE c * 2 > size GROUP BY ALL)
+SELECT pairs.d_trend_id, pairs.d_location_id, pairs.posts, coalesce(cl.clustered, 0) AS clustered,
+       coalesce(own.clusters, 0) AS clusters, coalesce(own.clusters, 0) > 0 AS recovered
+FROM pairs LEFT JOIN cl USING (d_trend_id, d_location_id) LEFT JOIN own USING (d_trend_id, d_location_id)
+""")
+
+DBSCAN_BY_KEY_SQL = _recursive_clean_sql(r"""
+p AS (SELECT id, location_id, topic, CAST(embedding AS DOUBLE[]) AS e FROM clean WHERE embedding IS NOT NULL),
+""" + _dbscan_ctes(["location_id", "topic"], 10) + r"""
+SELECT m.id, p.location_id, p.topic, m.cluster_id, m.is_core FROM members m JOIN p USING (id)
+""")
+
+RECLUSTER_SELECTED_POSTS_SQL = _recursive_clean_sql(r"""
+p AS (SELECT id, d_trend_id, CAST(embedding AS DOUBLE[]) AS e FROM clean
+      WHERE embedding IS NOT NULL AND d_trend_id IN (1, 2, 3)),
+""" + _dbscan_ctes([], 9) + r"""
+SELECT p.id, p.d_trend_id, m.cluster_id, coalesce(m.is_core, false) AS is_core FROM p LEFT JOIN members m USING (id)
+""")
