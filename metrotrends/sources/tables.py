@@ -7,6 +7,7 @@ read as instants under the session's UTC zone.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 TABLES = (
     "metros", "city_bounds", "posts", "feed_records", "detections",
@@ -56,3 +57,29 @@ def feed_records(spark: SparkSession, root: str) -> DataFrame:
 
 def map_requests(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "map_requests")
+
+
+def read_messages(spark: SparkSession, path: str, streaming: bool = False, limit: int | None = None) -> DataFrame:
+    """Messages from JSON-lines files, as a table or a stream; ``limit`` keeps the first N of a table."""
+    from metrotrends.plans.publish import MESSAGE_LINE_SCHEMA
+
+    if streaming:
+        return spark.readStream.schema(MESSAGE_LINE_SCHEMA).json(path)
+    df = spark.read.schema(MESSAGE_LINE_SCHEMA).json(path)
+    return df.limit(limit) if limit is not None else df
+
+
+def read_series(spark: SparkSession, tree_root: str) -> DataFrame:
+    """Published series files (one JSON line per window) as (prefix, trend_id, window_start, count)."""
+    df = (spark.read.schema("timestamp string, count long").option("recursiveFileLookup", "true")
+          .option("pathGlobFilter", "timeseries.json").json(tree_root))
+    path = F.url_decode(F.col("_metadata.file_path"))
+    pattern = r"(\d+)__([^/]+)/timeseries\.json$"
+    return df.select(F.regexp_extract(path, pattern, 1).cast("int").alias("prefix"),
+                     F.regexp_extract(path, pattern, 2).alias("trend_id"),
+                     F.to_timestamp("timestamp", "yyyy-MM-dd'T'HH:mm:ss'Z'").alias("window_start"), "count")
+
+
+def read_catalog(spark: SparkSession, tree_root: str) -> DataFrame:
+    """The published trends.json, one row per entry."""
+    return spark.read.option("multiLine", "true").json(f"{tree_root.rstrip('/')}/trends.json")

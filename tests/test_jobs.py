@@ -73,3 +73,21 @@ def test_reproject_quarantine(spark, sf001, workdir):
     counts = {r.reason: r["count"] for r in jobs.run_reproject(spark, sf001, workdir).collect()}
     total = tables.heat_points(spark, sf001).count()
     assert spark.read.parquet(f"{workdir}/heat_points").count() + sum(counts.values()) == total
+
+
+def test_events_route_and_read_back(spark, sf001, workdir):
+    from metrotrends.operators.events import route_events, to_events
+    from metrotrends.operators.tiles import trend_volume
+    from metrotrends.sources.tables import read_catalog, read_series
+
+    det, til = tables.detections(spark, sf001), tables.tile_stats(spark, sf001)
+    ev = to_events(det, til)
+    stats, rest = route_events(ev)
+    assert stats.count() + rest.count() == ev.count()
+    assert stats.filter(F.col("stats").isNull()).count() == 0
+    publish(til, det, f"{workdir}/pub")
+    series = read_series(spark, f"{workdir}/pub")
+    vol = trend_volume(til).join(det.select("trend_id").distinct(), "trend_id", "left_semi")
+    assert spark_rows(series.select("trend_id", "window_start", "count"))[1] == spark_rows(
+        vol.select("trend_id", "window_start", "count"))[1]
+    assert read_catalog(spark, f"{workdir}/pub").count() == det.select("trend_id").distinct().count()
