@@ -49,11 +49,13 @@ def checked_posts(posts: DataFrame, params: Params = DEFAULT) -> DataFrame:
 
 
 def clean_posts(posts: DataFrame, metros: DataFrame, params: Params = DEFAULT,
-                columns: list[str] | None = None) -> DataFrame:
+                columns: list[str] | None = None, event_time_delay: str | None = None) -> DataFrame:
     """Kept posts: parsed instant, normalised topic, usable embedding or null, nearest metro.
 
     ``columns`` narrows the output (``id`` is always kept). Copies are removed
     on the narrowed rows, so unused columns, such as the vectors, are never read.
+    On a stream, ``event_time_delay`` sets the watermark on ``ts`` before copies
+    are removed, so the state that remembers seen rows is evicted as time passes.
     """
     want = [c for c in CLEAN_COLUMNS if columns is None or c in columns or c == "id"]
     kept = checked_posts(posts, params).filter(F.col("reason").isNull())
@@ -66,7 +68,12 @@ def clean_posts(posts: DataFrame, metros: DataFrame, params: Params = DEFAULT,
     base = [c for c in want if c != "location_id"]
     if "location_id" in want:
         base = list(dict.fromkeys(base + ["lat", "lon"]))
-    kept = distinct_ids(kept.select(*[exprs[c] for c in base]))
+    if event_time_delay is not None and "ts" not in base:
+        base.append("ts")
+    kept = kept.select(*[exprs[c] for c in base])
+    if event_time_delay is not None:
+        kept = kept.withWatermark("ts", event_time_delay)
+    kept = distinct_ids(kept)
     if "location_id" in want:
         kept = with_location(kept, metros, params.max_km)
     return kept.select(*want)
@@ -136,3 +143,8 @@ def late_posts(clean: DataFrame, delay_s: int = 900, ids_per_bucket: int = 1_000
     late = out.filter(F.col("ts") < F.col("max_prior_ts") - F.expr(f"INTERVAL {int(delay_s)} SECONDS"))
     behind_us = F.unix_micros(F.col("max_prior_ts")) - F.unix_micros(F.col("ts"))
     return late.select("id", "ts", "max_prior_ts", F.floor(behind_us / 1000000).cast("long").alias("behind_s"))
+
+
+def select_by_ids(posts: DataFrame, ids: DataFrame, key: str = "id") -> DataFrame:
+    """The posts whose id is listed in ``ids`` (a semi-join; ``ids`` may be a large table)."""
+    return posts.join(ids.select(key).distinct(), key, "left_semi")
