@@ -68,7 +68,7 @@ class Params:
     samples_k: int = 10
     # Physical tuning: largest clustering group handled inside one task, and
     # rows per block when a larger group is split into block pairs.
-    local_group_max: int = 4096
+    local_group_max: int = 2048
     block_rows: int = 1024
     pack_rows: int = 50000
 

@@ -53,3 +53,13 @@ def normalize_for_embedding(text: Column, stop_words: list[str], keep: tuple = K
         & (F.array_contains(kept, t) | ((F.length(t) >= 3) & ~F.array_contains(stop, t))),
     )
     return F.array_join(good, " ")
+
+
+def utc_text(ts: Column, pattern: str) -> Column:
+    """``ts`` formatted as UTC wall time, whatever the session time zone."""
+    return F.date_format(F.to_utc_timestamp(ts, F.current_timezone()), pattern)
+
+
+def parse_utc_text(text: Column, pattern: str) -> Column:
+    """Inverse of ``utc_text``: the instant of a UTC wall-time text."""
+    return F.from_utc_timestamp(F.to_timestamp(text, pattern), F.current_timezone())

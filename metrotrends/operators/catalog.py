@@ -80,10 +80,12 @@ def build_catalog(events: DataFrame, tiles: DataFrame) -> DataFrame:
 
 def iso_utc(ts: Column) -> Column:
     """ISO 8601 UTC text ending in Z; milliseconds shown only when present."""
+    from metrotrends.functions.text import utc_text
+
     whole = F.unix_micros(ts) % 1000000 == 0
     return F.when(ts.isNull(), F.lit(None).cast("string")).when(
-        whole, F.date_format(ts, "yyyy-MM-dd'T'HH:mm:ss'Z'")).otherwise(
-        F.date_format(ts, "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'"))
+        whole, utc_text(ts, "yyyy-MM-dd'T'HH:mm:ss'Z'")).otherwise(
+        utc_text(ts, "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'"))
 
 
 def trend_prefix(events: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from metrotrends.config import DEFAULT, Params
 from metrotrends.operators import heat as H
 from metrotrends.operators import posts as P
+from metrotrends.functions.text import utc_text
 from metrotrends.operators.catalog import iso_utc
 from metrotrends.session import materialize
 from metrotrends.sinks.files import write_files
@@ -94,7 +95,7 @@ def thinned_tile_files(spark: SparkSession, root: str, seed: int = 7) -> DataFra
         H.feature_collection(F.col("lon"), F.col("lat"), F.col("intensity"), iso_utc(F.col("ts"))).alias("content"))
     path = F.concat_ws("/", F.concat(F.col("location_id").cast("string"), F.lit("__story_"),
                                      F.col("story_id").cast("string")),
-                       F.date_format("ts", "yyyy-MM-dd'T'HH:mm:ss'Z'"), F.col("zoom").cast("string"),
+                       utc_text(F.col("ts"), "yyyy-MM-dd'T'HH:mm:ss'Z'"), F.col("zoom").cast("string"),
                        F.concat(F.col("tile_x").cast("string"), F.lit("_"), F.col("tile_y").cast("string"),
                                 F.lit(".geojson")))
     return fc.select(path.alias("path"), "content")
