@@ -189,3 +189,25 @@ SELECT location_id, topic, count(*) AS trends, count(*) FILTER (WHERE is_active)
        CAST(sum(volume) AS BIGINT) AS messages, arg_min(trend_id, (-volume, trend_id)) AS busiest
 FROM per GROUP BY location_id, topic
 """
+
+FILTER_TRENDS_SQL = "WITH " + CATALOG_CTES + r"""
+SELECT trend_id, name, started_at, is_active FROM cat
+WHERE topic = 'SPORT' AND list_contains(location_ids, 1) AND NOT is_global
+"""
+
+ORDERED_SERIES_SQL = "WITH " + LATEST_TILES_CTE + r""",
+v AS (SELECT trend_id, window_start, sum(total_count) AS count FROM lt WHERE zoom = 3 GROUP BY trend_id, window_start)
+SELECT trend_id, list(struct_pack(ts := window_start, value := count) ORDER BY window_start) AS points,
+       CAST(count(*) AS INTEGER) AS n, sum(count) AS total
+FROM v GROUP BY trend_id
+"""
+
+WRITE_SERIES_FILES_SQL = "WITH " + LATEST_TILES_CTE + r""",
+v AS (SELECT trend_id, window_start, sum(total_count) AS count FROM lt WHERE zoom = 3 GROUP BY trend_id, window_start),
+pre AS (SELECT trend_id, arg_min(location_id, seq) AS prefix FROM detections
+        WHERE event_type = 'TREND_ACTIVATED' GROUP BY trend_id)
+SELECT v.trend_id, v.window_start, CAST(pre.prefix AS VARCHAR) || '__' || v.trend_id || '/timeseries.json' AS path,
+       '{"timestamp":"' || strftime(v.window_start AT TIME ZONE 'UTC', '%Y-%m-%dT%H:%M:%SZ') || '","count":'
+       || CAST(v.count AS VARCHAR) || '}' AS line, v.count
+FROM v JOIN pre USING (trend_id)
+"""

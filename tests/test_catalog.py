@@ -14,9 +14,17 @@ CASES = [
     ("tile_index", C.TILE_INDEX_SQL),
     ("viewport_tiles", C.VIEWPORT_TILES_SQL),
     ("metro_topic_summary", C.METRO_TOPIC_SUMMARY_SQL),
+    ("filter_trends", C.FILTER_TRENDS_SQL),
+    ("ordered_series", C.ORDERED_SERIES_SQL),
 ]
 
 
+def test_series_lines_match_sql(spark, sf001):
+    from metrotrends.plans.publish import write_series_files
+
+    assert_same(write_series_files(spark, sf001), duck(sf001), C.WRITE_SERIES_FILES_SQL)
+
+
 @pytest.mark.parametrize("name,sql", CASES)
 def test_catalog_queries_match_sql(spark, sf001, name, sql):
     df = getattr(C, name)(spark, sf001)
