@@ -67,3 +67,38 @@ def test_modulated_surface_bounds(spark, sf001):
                     | ((F.col("intensity") > 0) & (F.col("intensity") < 0.05)))
     assert df.count() > 0 and bad.count() == 0
     assert df.filter(F.col("count") != F.floor(F.col("intensity") * 1000)).count() == 0
+
+
+def test_pyramid_totals_agree_across_zooms(spark, sf001):
+    from metrotrends.plans import stories
+
+    p = stories.tile_pyramid(spark, sf001)
+    per = p.groupBy("d_trend_id", "location_id", "window_start", "zoom").agg(F.sum("total_count").alias("s"))
+    spread = per.groupBy("d_trend_id", "location_id", "window_start").agg(F.countDistinct("s").alias("k"),
+                                                                          F.count(F.lit(1)).alias("z"))
+    assert spread.filter((F.col("k") != 1) | (F.col("z") != 4)).count() == 0
+
+
+def test_window_counts_sum_to_posts(spark, sf001):
+    from metrotrends.operators.series import trend_window_counts
+    from metrotrends.plans.posts import clean
+
+    c = clean(spark, sf001)
+    rows = trend_window_counts(c).groupBy("d_trend_id", "location_id").agg(F.sum("count").alias("s"))
+    posts = c.filter(F.col("d_trend_id") > 0).groupBy("d_trend_id", "location_id").agg(F.count(F.lit(1)).alias("n"))
+    j = rows.join(posts, ["d_trend_id", "location_id"], "full")
+    assert j.filter(F.col("s").isNull() | F.col("n").isNull() | (F.col("s") != F.col("n"))).count() == 0
+
+
+def test_reprojection_round_trip(spark, sf001):
+    from metrotrends.functions import geo
+    from metrotrends.plans import heat
+
+    v = heat.reproject_heat_points(spark, sf001)
+    back = v.select(
+        (F.abs(geo.mercator_x(F.col("lon")) - F.col("x_m")) / F.greatest(F.abs("x_m"), F.lit(1.0))).alias("ex"),
+        (F.abs(geo.mercator_y(F.col("lat")) - F.col("y_m")) / F.greatest(F.abs("y_m"), F.lit(1.0))).alias("ey"),
+        (F.abs(geo.mercator_lon(F.col("x_m")) - F.col("lon")) / F.greatest(F.abs("lon"), F.lit(1.0))).alias("elon"),
+        (F.abs(geo.mercator_lat(F.col("y_m")) - F.col("lat")) / F.greatest(F.abs("lat"), F.lit(1.0))).alias("elat"))
+    worst = back.agg(*[F.max(c) for c in back.columns]).first()
+    assert all(w < 1e-6 for w in worst)
