@@ -215,16 +215,23 @@ def neighbor_pairs(points: DataFrame, keys: list[str], eps: float = DEFAULT.eps,
     return _pairs_from_blocks(blocked, keys, _pack_count(int(work), params.pack_rows, _parallelism(pts)), eps)
 
 
-def _components(core_edges: DataFrame, core_ids: DataFrame, spark, max_rounds: int = 200) -> DataFrame:
-    """Min-label connected components over core-core edges; returns (id, label)."""
+def _components(links: DataFrame, core_ids: DataFrame, max_rounds: int = 200) -> DataFrame:
+    """Min-label connected components over undirected links (id_a, id_b); returns (id, label).
+
+    Each round propagates the smallest label across links and then jumps
+    every label to its own label's label, which shortens chains quickly.
+    Labels are checkpointed every round to cut lineage.
+    """
     labels = core_ids.select("id", F.col("id").alias("label"))
-    und = core_edges.select(F.col("id_a").alias("src"), F.col("id_b").alias("dst")).unionByName(
-        core_edges.select(F.col("id_b").alias("src"), F.col("id_a").alias("dst")))
-    und = und.transform(materialize)
+    und = links.select(F.col("id_a").alias("src"), F.col("id_b").alias("dst")).unionByName(
+        links.select(F.col("id_b").alias("src"), F.col("id_a").alias("dst"))).transform(materialize)
     for _ in range(max_rounds):
         prop = und.join(labels, und.src == labels.id).select(F.col("dst").alias("id"), F.col("label"))
-        new = labels.unionByName(prop).groupBy("id").agg(F.min("label").alias("label"))
-        new = new.transform(materialize)
+        step = labels.unionByName(prop).groupBy("id").agg(F.min("label").alias("label"))
+        hop = step.alias("a").join(step.alias("b"), F.col("a.label") == F.col("b.id"), "left").select(
+            F.col("a.id").alias("id"), F.least(F.col("a.label"), F.coalesce(F.col("b.label"), F.col("a.label"))).alias(
+                "label"))
+        new = hop.transform(materialize)
         changed = new.join(labels.withColumnRenamed("label", "_old"), "id").filter(
             F.col("label") < F.col("_old")).limit(1).count()
         labels = new
@@ -233,33 +240,119 @@ def _components(core_edges: DataFrame, core_ids: DataFrame, spark, max_rounds: i
     raise RuntimeError("connected components did not converge")
 
 
+def _units(blocked: DataFrame, keys: list[str], cols: list[str]) -> DataFrame:
+    """Every point once per block pair of its group: (keys, cols, _blk, _lo, _hi)."""
+    partner = F.explode(F.sequence(F.lit(0), F.col("_b") - 1)).alias("_c")
+    u = blocked.select(*keys, *cols, "_blk", partner)
+    return u.select(*keys, *cols, "_blk", F.least("_blk", "_c").alias("_lo"), F.greatest("_blk", "_c").alias("_hi"))
+
+
+def _per_unit(units: DataFrame, keys: list[str], n_packs: int, fn, schema: T.StructType) -> DataFrame:
+    ucols = keys + ["_lo", "_hi"]
+
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        parts = []
+        for _, g in pdf.groupby(ucols, dropna=False, sort=False):
+            lo, hi = int(g["_lo"].iloc[0]), int(g["_hi"].iloc[0])
+            ga, gb = (g, g) if lo == hi else (g[g["_blk"] == lo], g[g["_blk"] == hi])
+            if len(ga) and len(gb):
+                out = fn(ga, gb, lo == hi)
+                if out is not None and len(out):
+                    parts.append(out)
+        if not parts:
+            return pd.DataFrame({f.name: pd.Series(dtype=object) for f in schema.fields})
+        return pd.concat(parts, ignore_index=True)
+
+    packed = units.withColumn("_pack", F.pmod(F.xxhash64(*ucols), F.lit(n_packs)))
+    return packed.groupBy("_pack").applyInPandas(run, schema)
+
+
 def _distributed_clusters(points: DataFrame, sizes: DataFrame, keys: list[str], eps: float, min_neighbors: int,
                           count_self: bool, params: Params, work_rows: int) -> DataFrame:
-    spark = points.sparkSession
+    """DBSCAN of large groups without materialising their neighbour pairs.
+
+    Pass 1: each block pair counts, per point, its neighbours in the pair;
+    the sums are the degrees, and so the cores. Pass 2: each block pair links
+    its cores into local components and emits one link per core to the
+    lowest core of its local component (a spanning forest, at most one row
+    per core), and for each non-core point the local components it touches.
+    Global components of the forest are the clusters; a border point takes
+    the lowest cluster among the components it touched.
+    """
+    n_packs = _pack_count(work_rows, params.pack_rows, _parallelism(points))
     blocked = _with_blocks(points, sizes, keys, params.block_rows)
-    pairs = _pairs_from_blocks(blocked, keys, _pack_count(work_rows, params.pack_rows, _parallelism(points)),
-                               eps).transform(materialize)
-    ends = pairs.select(*keys, F.col("id_a").alias("id")).unionByName(pairs.select(*keys, F.col("id_b").alias("id")))
-    deg = ends.groupBy(*keys, "id").agg(F.count(F.lit(1)).alias("_deg"))
+    key_fields = _schema_of(blocked, keys)
+
+    deg_schema = T.StructType(key_fields + [T.StructField("id", T.LongType()), T.StructField("_d", T.LongType())])
+
+    def degrees(ga, gb, same):
+        ii, jj, _ = _close_pairs(_stack(ga["embedding"].to_numpy()), _stack(gb["embedding"].to_numpy()), eps, same)
+        if same:
+            d = np.bincount(ii, minlength=len(ga)) + np.bincount(jj, minlength=len(ga))
+            ids, sub = ga["id"].to_numpy(dtype=np.int64), ga
+        else:
+            d = np.concatenate([np.bincount(ii, minlength=len(ga)), np.bincount(jj, minlength=len(gb))])
+            ids = np.concatenate([ga["id"].to_numpy(dtype=np.int64), gb["id"].to_numpy(dtype=np.int64)])
+            sub = pd.concat([ga, gb], ignore_index=True)
+        keep = d > 0
+        out = sub.loc[keep, keys].reset_index(drop=True) if keep.any() else None
+        if out is None:
+            return None
+        out["id"] = ids[keep]
+        out["_d"] = d[keep].astype(np.int64)
+        return out
+
+    units = _units(blocked, keys, ["id", "embedding"])
+    deg = _per_unit(units, keys, n_packs, degrees, deg_schema).groupBy(*keys, "id").agg(F.sum("_d").alias("_deg"))
     need = min_neighbors - 1 if count_self else min_neighbors
     cores = deg.filter(F.col("_deg") >= need).select(*keys, "id").transform(materialize)
-    core_a = cores.select(F.col("id").alias("id_a"), F.lit(True).alias("_ca"))
-    core_b = cores.select(F.col("id").alias("id_b"), F.lit(True).alias("_cb"))
-    flagged = pairs.join(core_a, "id_a", "left").join(core_b, "id_b", "left").select(
-        *keys, "id_a", "id_b", F.coalesce("_ca", F.lit(False)).alias("_ca"),
-        F.coalesce("_cb", F.lit(False)).alias("_cb"))
-    core_edges = flagged.filter(F.col("_ca") & F.col("_cb"))
-    labels = _components(core_edges, cores, spark)
+
+    link_schema = T.StructType(key_fields + [
+        T.StructField("id", T.LongType()), T.StructField("root", T.LongType()), T.StructField("core", T.BooleanType())])
+
+    def links(ga, gb, same):
+        xa, xb = _stack(ga["embedding"].to_numpy()), _stack(gb["embedding"].to_numpy())
+        ii, jj, _ = _close_pairs(xa, xb, eps, same)
+        sub = ga if same else pd.concat([ga, gb], ignore_index=True)
+        if not same:
+            jj = jj + len(ga)
+        ids = sub["id"].to_numpy(dtype=np.int64)
+        core = sub["_core"].to_numpy(dtype=bool)
+        n = len(sub)
+        big = np.iinfo(np.int64).max
+        cc = core[ii] & core[jj]
+        lab = _min_label_components(n, ii[cc], jj[cc], np.where(core, ids, big).astype(np.int64))
+        touched = np.zeros(n, dtype=bool)
+        touched[ii[cc]] = True
+        touched[jj[cc]] = True
+        core_rows = np.nonzero(touched & (lab != ids))[0]
+        a = core[ii] & ~core[jj]
+        b = core[jj] & ~core[ii]
+        border_idx = np.concatenate([jj[a], ii[b]])
+        border_root = np.concatenate([lab[ii[a]], lab[jj[b]]])
+        if len(core_rows) == 0 and len(border_idx) == 0:
+            return None
+        pairs = pd.DataFrame({"_i": np.concatenate([core_rows, border_idx]),
+                              "root": np.concatenate([lab[core_rows], border_root]),
+                              "core": np.concatenate([np.ones(len(core_rows), bool), np.zeros(len(border_idx), bool)])})
+        pairs = pairs.drop_duplicates()
+        out = sub.iloc[pairs["_i"].to_numpy()][keys].reset_index(drop=True)
+        out["id"] = ids[pairs["_i"].to_numpy()]
+        out["root"] = pairs["root"].to_numpy()
+        out["core"] = pairs["core"].to_numpy()
+        return out
+
+    flagged = blocked.join(cores.select("id", F.lit(True).alias("_core")), "id", "left").withColumn(
+        "_core", F.coalesce("_core", F.lit(False)))
+    lk = _per_unit(_units(flagged, keys, ["id", "embedding", "_core"]), keys, n_packs, links, link_schema)
+    lk = lk.transform(materialize)
+    forest = lk.filter(F.col("core")).select(F.col("id").alias("id_a"), F.col("root").alias("id_b"))
+    labels = _components(forest, cores)
     core_rows = cores.join(labels, "id").select(*keys, "id", F.col("label").alias("cluster_id"),
                                                F.lit(True).alias("is_core"))
-    lab_a = labels.select(F.col("id").alias("id_a"), F.col("label").alias("_la"))
-    lab_b = labels.select(F.col("id").alias("id_b"), F.col("label").alias("_lb"))
-    to_b = flagged.filter(F.col("_ca") & ~F.col("_cb")).join(lab_a, "id_a").select(
-        *keys, F.col("id_b").alias("id"), F.col("_la").alias("_l"))
-    to_a = flagged.filter(F.col("_cb") & ~F.col("_ca")).join(lab_b, "id_b").select(
-        *keys, F.col("id_a").alias("id"), F.col("_lb").alias("_l"))
-    border = to_b.unionByName(to_a).groupBy(*keys, "id").agg(F.min("_l").alias("cluster_id")).select(
-        *keys, "id", "cluster_id", F.lit(False).alias("is_core"))
+    roots = labels.select(F.col("id").alias("root"), F.col("label").alias("_l"))
+    border = lk.filter(~F.col("core")).join(roots, "root").groupBy(*keys, "id").agg(
+        F.min("_l").alias("cluster_id")).select(*keys, "id", "cluster_id", F.lit(False).alias("is_core"))
     return core_rows.unionByName(border)
 
 

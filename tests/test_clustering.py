@@ -138,3 +138,35 @@ def test_flagship_names_are_first_three_keywords(spark, sf001):
     for r in df.collect():
         assert r.name == "_".join(r.keywords[:3])
         assert r.size >= DEFAULT.min_neighbors + 1
+
+
+def test_distributed_path_with_self_counting(spark, sf001):
+    posts = _posts(spark, sf001).filter(F.col("d_trend_id").isin(1, 2, 3))
+    local = {r.id: (r.cluster_id, r.is_core) for r in dbscan(posts, [], count_self=True).collect()}
+    forced = dataclasses.replace(DEFAULT, local_group_max=0, block_rows=50, pack_rows=500)
+    dist = {r.id: (r.cluster_id, r.is_core) for r in dbscan(posts, [], count_self=True, params=forced).collect()}
+    assert local == dist and len(local) > 0
+
+
+def test_hot_group_goes_distributed_and_agrees(spark):
+    # Made-up hot key: one dense story of 3000 posts, two small ones and noise in a single group.
+    rng = np.random.default_rng(9)
+    dim = 8
+    centres = [rng.normal(size=dim) for _ in range(3)]
+    rows, pid = [], 0
+    for c, n in zip(centres, (3000, 40, 15)):
+        c = c / np.linalg.norm(c)
+        for _ in range(n):
+            v = c + rng.normal(scale=0.05, size=dim)
+            rows.append((pid, 1, [float(x) for x in v / np.linalg.norm(v)]))
+            pid += 1
+    for _ in range(300):
+        v = rng.normal(size=dim)
+        rows.append((pid, 1, [float(x) for x in v / np.linalg.norm(v)]))
+        pid += 1
+    df = spark.createDataFrame(rows, "id long, k int, embedding array<double>")
+    dist = {r.id: (r.cluster_id, r.is_core) for r in dbscan(df, ["k"]).collect()}
+    big = dataclasses.replace(DEFAULT, local_group_max=10000)
+    local = {r.id: (r.cluster_id, r.is_core) for r in dbscan(df, ["k"], params=big).collect()}
+    assert dist == local
+    assert len({c for c, _ in dist.values()}) >= 3
