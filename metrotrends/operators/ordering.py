@@ -11,12 +11,15 @@ from metrotrends.session import materialize
 def dense_positions(df: DataFrame, order: list[str], name: str, partitions: int | None = None) -> DataFrame:
     """Adds ``name``: the 1-based position of each row in ascending ``order``.
 
-    Rows are range-partitioned on the order columns and materialised (so the
+    Rows are range-partitioned on the order columns (as many ranges as the
+    session's shuffle partitions, which are sized for the data) and materialised (so the
     sampled range boundaries are fixed); every range partition numbers its own
     rows, and a per-partition count summary (one row per partition) supplies
     the offsets. The order columns must identify a row.
     """
-    n = partitions or df.sparkSession.sparkContext.defaultParallelism
+    spark = df.sparkSession
+    n = partitions or max(spark.sparkContext.defaultParallelism,
+                          int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
     ranged = df.repartitionByRange(n, *order).withColumn("_pid", F.spark_partition_id()).transform(materialize)
     counts = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_cnt"))
     w_off = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
