@@ -13,28 +13,31 @@ from pyspark.sql import functions as F
 
 from metrotrends.functions.geo import haversine_km
 
-# Largest metro dimension inlined as a literal into the query plan.
+# Largest metro dimension inlined as literals into the query plan.
 MAX_INLINE_METROS = 10000
+# Up to this many metros the distances are unrolled into one generated expression.
+MAX_UNROLLED_METROS = 256
 
 
-def metro_centres(metros: DataFrame) -> Column:
-    """The metro centres as a literal array of (location_id, lat, lon) structs.
-
-    The dimension is checked to hold at most MAX_INLINE_METROS rows first.
-    """
+def metro_rows(metros: DataFrame) -> list:
+    """The metro centres (location_id, lat, lon), checked to hold at most MAX_INLINE_METROS rows."""
     head = metros.select("location_id", "lat", "lon").limit(MAX_INLINE_METROS + 1).collect()
     if len(head) > MAX_INLINE_METROS:
         raise ValueError(f"metro dimension exceeds {MAX_INLINE_METROS} rows; use a bucketed join")
-    rows = sorted(head, key=lambda r: r.location_id)
+    return sorted(head, key=lambda r: r.location_id)
+
+
+def metro_centres(metros: DataFrame) -> Column:
+    """The metro centres as a literal array of (location_id, lat, lon) structs."""
     return F.array(*[
         F.struct(F.lit(int(r.location_id)).alias("location_id"), F.lit(float(r.lat)).alias("lat"),
                  F.lit(float(r.lon)).alias("lon"))
-        for r in rows
+        for r in metro_rows(metros)
     ])
 
 
 def nearest_metro(lat: Column, lon: Column, centres: Column) -> Column:
-    """struct(km, location_id) of the nearest centre; ties go to the lower id."""
+    """struct(km, location_id) of the nearest centre of a literal array; ties go to the lower id."""
     return F.array_min(F.transform(
         centres,
         lambda m: F.struct(haversine_km(lat, lon, m["lat"], m["lon"]).alias("km"),
@@ -42,10 +45,25 @@ def nearest_metro(lat: Column, lon: Column, centres: Column) -> Column:
     ))
 
 
+def nearest_of(lat: Column, lon: Column, rows: list) -> Column:
+    """struct(km, location_id) of the nearest of ``rows``, as one unrolled expression.
+
+    ``least`` over the (km, id) structs compiles into whole-stage code; an
+    array with a lambda would be interpreted per row.
+    """
+    cands = [F.struct(haversine_km(lat, lon, F.lit(float(r.lat)), F.lit(float(r.lon))).alias("km"),
+                      F.lit(int(r.location_id)).alias("location_id")) for r in rows]
+    return cands[0] if len(cands) == 1 else F.least(*cands)
+
+
 def with_location(df: DataFrame, metros: DataFrame, max_km: float = 100.0,
                   lat: str = "lat", lon: str = "lon", keep_km: bool = False) -> DataFrame:
     """Adds ``location_id``: the nearest metro within ``max_km``, else 0."""
-    near = nearest_metro(F.col(lat), F.col(lon), metro_centres(metros))
+    rows = metro_rows(metros)
+    if len(rows) <= MAX_UNROLLED_METROS:
+        near = nearest_of(F.col(lat), F.col(lon), rows)
+    else:
+        near = nearest_metro(F.col(lat), F.col(lon), metro_centres(metros))
     out = df.withColumn("_near", near).withColumn(
         "location_id",
         F.when(F.col("_near.km") <= max_km, F.col("_near.location_id")).otherwise(F.lit(0)).cast("int"),
