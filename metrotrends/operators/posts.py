@@ -25,8 +25,12 @@ def distinct_ids(posts: DataFrame) -> DataFrame:
 
 
 def usable_embedding(emb, dim: int):
-    """The vector when it has ``dim`` elements and a nonzero norm, else null."""
-    return F.when((F.size(emb) == dim) & (norm(emb.cast("array<double>")) > 0), emb)
+    """The vector when it has ``dim`` elements and a nonzero norm, else null.
+
+    A nonzero norm means some element is nonzero, which ``exists`` finds at
+    the first such element instead of summing all squares.
+    """
+    return F.when((F.size(emb) == dim) & F.exists(emb, lambda x: x != 0), emb)
 
 
 def checked_posts(posts: DataFrame, params: Params = DEFAULT) -> DataFrame:
