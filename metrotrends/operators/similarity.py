@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from metrotrends.config import DEFAULT, Params
-from metrotrends.functions.vectors import cosine
+from metrotrends.functions.vectors import dot, norm
 
 _CANDIDATE_SLACK = 1e-7
 
@@ -106,13 +106,17 @@ def match_to_live_trends(items: DataFrame, trends: DataFrame, item_key: str, at:
     never pairs an item with trends of other hours. The earliest start wins,
     then the smallest trend_id. Returns (item_key, trend_id, cosine).
     """
-    tr = trends.select("trend_id", "location_id", "topic", "centroid", "start", "end").withColumn(
+    tr = trends.select("trend_id", "location_id", "topic", F.col("centroid").cast("array<double>").alias("_c"),
+                       "start", "end").withColumn("_cn", norm(F.col("_c"))).withColumn(
         "_bucket", _hour_buckets(F.col("start"), F.coalesce(F.col("end"), horizon), bucket_s))
-    it = items.select(item_key, "location_id", "topic", F.col(at).alias("_at"), F.col(vec).alias("_vec")).withColumn(
+    it = items.select(item_key, "location_id", "topic", F.col(at).alias("_at"),
+                      F.col(vec).cast("array<double>").alias("_vec")).withColumn("_vn", norm(F.col("_vec"))).withColumn(
         "_bucket", F.floor(F.unix_seconds("_at") / bucket_s))
     j = it.join(tr, ["location_id", "topic", "_bucket"]).filter(
         (F.col("start") <= F.col("_at")) & (F.col("end").isNull() | (F.col("_at") < F.col("end"))))
-    j = j.withColumn("cosine", cosine(F.col("_vec").cast("array<double>"), F.col("centroid").cast("array<double>")))
+    # Norms are computed once per item and per trend; each candidate pair only needs the dot product.
+    ok = (F.size("_vec") == F.size("_c")) & (F.col("_vn") > 0) & (F.col("_cn") > 0)
+    j = j.withColumn("cosine", F.when(ok, dot(F.col("_vec"), F.col("_c")) / (F.col("_vn") * F.col("_cn"))))
     j = j.filter(F.col("cosine") > threshold)
     best = j.groupBy(item_key).agg(F.min_by(F.struct("trend_id", "cosine"), F.struct("start", "trend_id")).alias("_m"))
     return best.select(item_key, F.col("_m.trend_id").alias("trend_id"), F.col("_m.cosine").alias("cosine"))
