@@ -28,9 +28,10 @@ def keyword_tokens(text: Column) -> Column:
     Repeated tokens are kept; a null text has no tokens.
     """
     cleaned = F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), r"[^a-z0-9\s]", " ")
-    parts = F.split(cleaned, r"\s+")
-    stop = F.array(*[F.lit(w) for w in KEYWORD_STOP_WORDS])
-    return F.filter(parts, lambda t: (F.length(t) > 0) & ~F.array_contains(stop, t))
+    # Whole tokens that are stop words are blanked in one regex pass, then
+    # the split drops empty strings: built-in functions only, no per-token lambda.
+    stop = r"(?<!\S)(?:" + "|".join(KEYWORD_STOP_WORDS) + r")(?!\S)"
+    return F.array_remove(F.split(F.regexp_replace(cleaned, stop, " "), r"\s+"), "")
 
 
 def english_stop_words(spark) -> list[str]:
@@ -40,19 +41,23 @@ def english_stop_words(spark) -> list[str]:
     return list(StopWordsRemover.loadDefaultStopWords("english"))
 
 
+def _regex_words(words) -> str:
+    special = set("\\.[]{}()*+?^$|-")
+    return "|".join("".join("\\" + ch if ch in special else ch for ch in w) for w in words)
+
+
 def normalize_for_embedding(text: Column, stop_words: list[str], keep: tuple = KEEP_SHORT_TERMS) -> Column:
     """Lower case, delete everything but letters, digits and white space of any script,
-    split on white space, drop stop words and tokens under 3 characters (except ``keep``)."""
-    kept = F.array(*[F.lit(w) for w in keep])
-    stop = F.array(*[F.lit(w) for w in stop_words if w not in keep])
+    split on white space, drop stop words and tokens under 3 characters (except ``keep``).
+
+    Dropped tokens are removed by one regex pass over the text and white space
+    is collapsed, so the job uses built-in string functions only.
+    """
+    stop = [w for w in stop_words if w not in keep]
     cleaned = F.regexp_replace(F.lower(text), r"(?U)[^\p{L}\p{N}\s]", "")
-    tokens = F.split(F.regexp_replace(cleaned, r"(?U)^\s+|\s+$", ""), r"(?U)\s+")
-    good = F.filter(
-        tokens,
-        lambda t: (F.length(t) > 0)
-        & (F.array_contains(kept, t) | ((F.length(t) >= 3) & ~F.array_contains(stop, t))),
-    )
-    return F.array_join(good, " ")
+    drop = (r"(?U)(?<!\S)(?!(?:" + _regex_words(keep) + r")(?!\S))(?:\S{1,2}|" + _regex_words(stop)
+            + r")(?!\S)")
+    return F.trim(F.regexp_replace(F.regexp_replace(cleaned, drop, " "), r"(?U)\s+", " "))
 
 
 def utc_text(ts: Column, pattern: str) -> Column:
