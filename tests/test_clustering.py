@@ -170,3 +170,15 @@ def test_hot_group_goes_distributed_and_agrees(spark):
     local = {r.id: (r.cluster_id, r.is_core) for r in dbscan(df, ["k"], params=big).collect()}
     assert dist == local
     assert len({c for c, _ in dist.values()}) >= 3
+
+
+def test_in_memory_keywords_agree_with_spark(spark, sf001):
+    from metrotrends.operators.lifecycle import keywords_of
+
+    posts = _posts(spark, sf001)
+    members = stories.window_members(posts).select("id", "cluster_id")
+    texts = members.join(posts.select("id", "text"), "id").groupBy("cluster_id").agg(
+        F.collect_list(F.struct("text")).alias("texts"))
+    spark_kw = {r.cluster_id: r.keywords for r in stories.trending_stories_by_window(spark, sf001).collect()}
+    got = {r.cluster_id: keywords_of([t.text for t in r.texts]) for r in texts.collect()}
+    assert got == spark_kw and len(got) > 0
