@@ -50,3 +50,10 @@ def test_split_half_matches_are_cross_half(spark, sf001):
     rows = df.collect()
     assert rows and all((r.cosine is None) == (not r.matched) for r in rows)
     assert all(r.cosine > 0.8 for r in rows if r.matched)
+
+
+def test_command_line_finds_jobs():
+    from metrotrends.__main__ import find_job
+    from metrotrends.plans import catalog
+
+    assert find_job("build_catalog") is catalog.build_catalog
