@@ -29,9 +29,9 @@ from metrotrends.llm.common import stage
 
 SPAN = 50  # bytes of a string that counts as repeated
 GRAM = 16  # bytes of a trigger
-BLOCK_BYTES = 8_000_000
+BLOCK_BYTES = 4_000_000
 SLICE = 1 << 20
-TRIGGER_SHARD, PHRASE_SHARD = 64_000_000, 8_000_000  # bytes of text per shard
+TRIGGER_SHARD, PHRASE_SHARD = 32_000_000, 3_000_000  # bytes of text per shard
 CROWD = 100_000  # documents with one trigger from which its phrases are split into single strings
 BLOCKS = "block long, ids binary, sizes binary, texts binary, n_bytes long"
 NO_ID = np.iinfo(np.int64).max  # documents without an id come after all others
@@ -88,10 +88,9 @@ class Block:
         self.text = zstandard.decompress(texts)
         data = np.frombuffer(self.text, np.uint8)
         # Strings that would run over the end of their document don't count.
-        step = np.zeros(len(data) + 1, np.int64)
-        np.add.at(step, np.maximum(self.ends - SPAN + 1, self.ends - self.sizes), 1)
-        np.add.at(step, self.ends, -1)
-        whole = np.cumsum(step[:-1]) == 0
+        tail = self.ends[:, None] - np.arange(1, SPAN)
+        whole = np.ones(len(data), bool)
+        whole[tail[tail >= (self.ends - self.sizes)[:, None]]] = False
         found = [self._phrases(data, whole, at) for at in range(0, len(data) - SPAN + 1, SLICE)]
         self.first, self.count, self.trigger = (np.concatenate(x) if found else np.empty(0, np.int64) for x in (zip(*found) if found else ((), (), ())))
         self.doc = np.searchsorted(self.ends, self.first, side="right")
@@ -229,8 +228,10 @@ def sort_phrases(part: pd.DataFrame) -> pd.DataFrame:
     suffix = np.repeat(np.cumsum(length) - length - begin, strings) + np.arange(strings.sum())
     cut = np.ndarray((len(text) - SPAN + 1,), f"S{SPAN}", text, strides=(1,))[suffix]
     order = np.argsort(cut, kind="stable")
-    cut = cut[order]
-    new = np.r_[True, cut[1:] != cut[:-1]]
+    new = np.ones(len(order), bool)
+    for at in range(1, len(order), SLICE // 8):
+        part = cut[order[at - 1:at + SLICE // 8]]
+        new[at:at + SLICE // 8] = part[1:] != part[:-1]
     lowest = np.minimum.reduceat(np.repeat(first_owner, strings)[order], np.flatnonzero(new))
     earliest = np.empty(len(order), np.int64)
     earliest[order] = lowest[np.cumsum(new) - 1]
@@ -285,10 +286,10 @@ def cut_repeats(row: dict, block: Block, shards: int, phrase_shards: int) -> Ite
     # A phrase that a smaller id of this very block has is repeated as a whole.
     gone = flags[np.repeat(begin[entry], m) + inner] | np.repeat(block.ids[docs] > owner[entry], m)
     at = (np.repeat(first, m) + inner)[gone]
-    step = np.zeros(len(block.text) + 1, np.int32)
+    step = np.zeros(len(block.text) + 1, np.int8)  # no byte lies in more than 50 strings
     step[at] += 1
-    np.add.at(step, at + SPAN, -1)
-    removed = np.cumsum(step[:-1]) > 0
+    step[at + SPAN] -= 1
+    removed = np.cumsum(step[:-1], dtype=np.int8) > 0
     data = np.frombuffer(block.text, np.uint8)
     for doc_id, size, end in zip(block.ids.tolist(), block.sizes.tolist(), block.ends.tolist()):
         out = removed[end - size:end]
