@@ -230,8 +230,8 @@ def sort_phrases(part: pd.DataFrame) -> pd.DataFrame:
     order = np.argsort(cut, kind="stable")
     new = np.ones(len(order), bool)
     for at in range(1, len(order), SLICE // 8):
-        part = cut[order[at - 1:at + SLICE // 8]]
-        new[at:at + SLICE // 8] = part[1:] != part[:-1]
+        run = cut[order[at - 1:at + SLICE // 8]]
+        new[at:at + SLICE // 8] = run[1:] != run[:-1]
     lowest = np.minimum.reduceat(np.repeat(first_owner, strings)[order], np.flatnonzero(new))
     earliest = np.empty(len(order), np.int64)
     earliest[order] = lowest[np.cumsum(new) - 1]
