@@ -24,10 +24,6 @@ def city_metro_join(metros: DataFrame, bounds: DataFrame) -> DataFrame:
         "location_id", "city", "state", "population", F.size("rings").cast("int").alias("rings_n"), "rings")
 
 
-def ring_points(df: DataFrame) -> DataFrame:
-    return df.select("*", F.explode(F.flatten("rings")).alias("_pt"))
-
-
 def city_boxes(cities: DataFrame) -> DataFrame:
     """Adds each boundary's bounding box (minx, miny, maxx, maxy)."""
     pts = F.flatten("rings")
@@ -52,79 +48,49 @@ def grid_cover(cities: DataFrame, size: float = 1000.0) -> DataFrame:
                     (y0 + size).alias("y1"), (x0 + size / 2).alias("center_x"), (y0 + size / 2).alias("center_y"))
 
 
-def _ring_area(xs: np.ndarray, ys: np.ndarray) -> float:
-    if len(xs) < 3:
-        return 0.0
-    return 0.5 * abs(float(np.dot(xs, np.roll(ys, -1)) - np.dot(ys, np.roll(xs, -1))))
-
-
-def _clip(poly: list[tuple[float, float]], x0: float, y0: float, x1: float, y1: float):
-    """Sutherland-Hodgman clip of a polygon to an axis-aligned rectangle."""
-    def clip_edge(pts, inside, cross):
-        out = []
-        n = len(pts)
-        for k in range(n):
-            cur, prev = pts[k], pts[k - 1]
-            if inside(cur):
-                if not inside(prev):
-                    out.append(cross(prev, cur))
-                out.append(cur)
-            elif inside(prev):
-                out.append(cross(prev, cur))
-        return out
-
-    def at_x(xv):
-        return lambda p, q: (xv, p[1] + (q[1] - p[1]) * (xv - p[0]) / (q[0] - p[0]))
-
-    def at_y(yv):
-        return lambda p, q: (p[0] + (q[0] - p[0]) * (yv - p[1]) / (q[1] - p[1]), yv)
-
-    pts = poly
-    for inside, cross in ((lambda p: p[0] >= x0, at_x(x0)), (lambda p: p[0] <= x1, at_x(x1)),
-                          (lambda p: p[1] >= y0, at_y(y0)), (lambda p: p[1] <= y1, at_y(y1))):
-        if not pts:
-            break
-        pts = clip_edge(pts, inside, cross)
-    return pts
-
-
-def _inside(px: float, py: float, ring: list[tuple[float, float]]) -> bool:
-    c = False
-    n = len(ring)
-    for k in range(n):
-        (xa, ya), (xb, yb) = ring[k], ring[(k + 1) % n]
-        if (ya > py) != (yb > py) and px < xa + (py - ya) * (xb - xa) / (yb - ya):
-            c = not c
-    return c
+def ring_edges(rings) -> np.ndarray:
+    """All edges (x, y, x, y) of the rings that are not horizontal; open rings are closed."""
+    edges = []
+    for ring in rings:
+        pts = np.array([(p["x"], p["y"]) for p in ring], dtype=np.float64).reshape(-1, 2)
+        edges.append(np.column_stack([pts, np.roll(pts, -1, axis=0)]))
+    edges = np.concatenate(edges) if edges else np.empty((0, 4))
+    return edges[edges[:, 1] != edges[:, 3]]
 
 
 def covered_fraction(rings, x0: float, y0: float, x1: float, y1: float) -> float:
-    """Share of the rectangle inside the rings' even-odd region.
+    """Share of the rectangle inside the rings' even-odd region."""
+    return _covered(ring_edges(rings), x0, y0, x1, y1)
 
-    Each ring's clipped area counts positive or negative by the parity of
-    the number of other rings enclosing it (holes and islands in holes).
+
+def _covered(edges: np.ndarray, x0: float, y0: float, x1: float, y1: float) -> float:
+    """The rectangle is cut into horizontal strips within which no two edges cross.
+
+    Strips end where an edge ends, meets another edge or meets a side of the
+    rectangle. So in each strip the region's width changes linearly, and its
+    value half-way up times the height is the exact area, however rings overlap.
     """
-    polys = []
-    for ring in rings:
-        pts = [(float(p["x"]), float(p["y"])) for p in ring]
-        if len(pts) > 1 and pts[0] == pts[-1]:
-            pts = pts[:-1]
-        if len(pts) >= 3:
-            polys.append(pts)
-    total = 0.0
-    for k, poly in enumerate(polys):
-        depth = sum(1 for m, other in enumerate(polys) if m != k and _inside(poly[0][0], poly[0][1], other))
-        clipped = _clip(poly, x0, y0, x1, y1)
-        if len(clipped) >= 3:
-            a = _ring_area(np.array([p[0] for p in clipped]), np.array([p[1] for p in clipped]))
-            total += a if depth % 2 == 0 else -a
-    area = (x1 - x0) * (y1 - y0)
-    return max(0.0, total / area) if area > 0 else 0.0
+    xa, ya, xb, yb = edges[(np.minimum(edges[:, 1], edges[:, 3]) < y1) & (np.maximum(edges[:, 1], edges[:, 3]) > y0)].T
+    if not len(xa) or x1 <= x0 or y1 <= y0:
+        return 0.0
+    slope = (xb - xa) / (yb - ya)
+    base = xa - slope * ya
+    with np.errstate(divide="ignore", invalid="ignore"):
+        meet = (base[None, :] - base[:, None]) / (slope[:, None] - slope[None, :])
+        sides = np.concatenate([(x0 - base) / slope, (x1 - base) / slope])
+    cuts = np.concatenate([ya, yb, meet.ravel(), sides, [y0, y1]])
+    cuts = np.unique(cuts[(cuts >= y0) & (cuts <= y1)])
+    middle = (cuts[1:] + cuts[:-1])[:, None] / 2
+    active = (np.minimum(ya, yb) < middle) & (np.maximum(ya, yb) > middle)
+    x = np.clip(np.sort(np.where(active, base + slope * middle, np.inf), axis=1), x0, x1)
+    pairs = x.shape[1] // 2 * 2
+    width = (x[:, 1:pairs:2] - x[:, 0:pairs:2]).sum(axis=1)
+    return float(width @ np.diff(cuts) / ((x1 - x0) * (y1 - y0)))
 
 
 @F.pandas_udf(T.DoubleType())
 def covered_fraction_udf(rings: pd.Series, x0: pd.Series, y0: pd.Series, x1: pd.Series, y1: pd.Series) -> pd.Series:
-    return pd.Series([covered_fraction(r, a, b, c, d) for r, a, b, c, d in zip(rings, x0, y0, x1, y1)])
+    return pd.Series([covered_fraction(r, a, b, c, d) for r, a, b, c, d in zip(rings, x0, y0, x1, y1)], dtype="float64")
 
 
 def _bucket_cells(df: DataFrame, minx: str, miny: str, maxx: str, maxy: str) -> DataFrame:

@@ -20,6 +20,8 @@ def test_clipped_shares_by_hand():
     assert covered_fraction([SQUARE], 20, 20, 30, 30) == 0.0
     assert covered_fraction([SQUARE, HOLE], 0, 0, 10, 10) == pytest.approx(1 - 36 / 100)
     assert covered_fraction([SQUARE, HOLE], 3, 3, 7, 7) == 0.0
+    shifted = [{"x": p["x"] + 5, "y": p["y"]} for p in SQUARE]
+    assert covered_fraction([SQUARE, shifted], 0, 0, 15, 10) == pytest.approx(2 / 3)  # the shared part is out
     assert covered_fraction([ELL], 0, 0, 10, 10) == pytest.approx((40 + 24) / 100)
     assert covered_fraction([ELL], 5, 5, 10, 10) == 0.0
 

@@ -91,3 +91,14 @@ def test_events_route_and_read_back(spark, sf001, workdir):
     assert spark_rows(series.select("trend_id", "window_start", "count"))[1] == spark_rows(
         vol.select("trend_id", "window_start", "count"))[1]
     assert read_catalog(spark, f"{workdir}/pub").count() == det.select("trend_id").distinct().count()
+
+
+def test_text_fields_of_other_json_types_are_rejected(spark):
+    # Made-up broker records.
+    from metrotrends.operators.feed import checked_records
+
+    body = '{"id": %d, "topic": "TECH", "timestamp": "2025-03-10T00:00:00Z", "lat": 1.5, "lon": 2.5, "text": %s}'
+    rows = [(0, k, body % (k, text)) for k, text in enumerate(['"fine"', "123", "null", '{"a": 1}', '"123"'])] + [(0, 9, "not json")]
+    got = checked_records(spark.createDataFrame(rows, "kpartition int, koffset long, payload string"))
+    assert {r.koffset: r.reason for r in got.collect()} == {
+        0: None, 1: "missing_text", 2: "missing_text", 3: "missing_text", 4: None, 9: "not_a_json_object"}
