@@ -44,6 +44,10 @@ class Params:
     eps: float = 0.7
     min_neighbors: int = 10
     vector_dim: int = 32
+    # The same for vectors made from word counts, in which texts of one story lie further apart.
+    text_dim: int = 256
+    text_eps: float = 0.95
+    text_threshold: float = 0.55
     # Similarity thresholds: strict for local matching, inclusive for promotion.
     local_threshold: float = 0.8
     global_threshold: float = 0.8
