@@ -29,9 +29,9 @@ from metrotrends.llm.common import stage
 
 SPAN = 50  # bytes of a string that counts as repeated
 GRAM = 16  # bytes of a trigger
-BLOCK_BYTES = 4_000_000
+BLOCK_BYTES = 1_000_000  # small enough that a compressed block is no oversized row for the JVM
 SLICE = 1 << 20
-TRIGGER_SHARD, PHRASE_SHARD = 32_000_000, 3_000_000  # bytes of text per shard
+TRIGGER_SHARD, PHRASE_SHARD = 16_000_000, 6_000_000  # bytes of text per shard
 CROWD = 100_000  # documents with one trigger from which its phrases are split into single strings
 BLOCKS = "block long, ids binary, sizes binary, texts binary, n_bytes long"
 NO_ID = np.iinfo(np.int64).max  # documents without an id come after all others
