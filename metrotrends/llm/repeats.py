@@ -31,7 +31,8 @@ SPAN = 50  # bytes of a string that counts as repeated
 GRAM = 16  # bytes of a trigger
 BLOCK_BYTES = 1_000_000  # small enough that a compressed block is no oversized row for the JVM
 SLICE = 1 << 20
-TRIGGER_SHARD, PHRASE_SHARD = 16_000_000, 6_000_000  # bytes of text per shard
+TRIGGER_SHARD, PHRASE_SHARD = 8_000_000, 2_500_000  # bytes of text per shard
+SORTED = 200_000  # suffixes sorted at a time
 CROWD = 100_000  # documents with one trigger from which its phrases are split into single strings
 BLOCKS = "block long, ids binary, sizes binary, texts binary, n_bytes long"
 NO_ID = np.iinfo(np.int64).max  # documents without an id come after all others
@@ -226,15 +227,21 @@ def sort_phrases(part: pd.DataFrame) -> pd.DataFrame:
     strings = length - SPAN + 1
     begin = np.cumsum(strings) - strings  # of each phrase's strings in the list of all
     suffix = np.repeat(np.cumsum(length) - length - begin, strings) + np.arange(strings.sum())
-    cut = np.ndarray((len(text) - SPAN + 1,), f"S{SPAN}", text, strides=(1,))[suffix]
-    order = np.argsort(cut, kind="stable")
-    new = np.ones(len(order), bool)
-    for at in range(1, len(order), SLICE // 8):
-        run = cut[order[at - 1:at + SLICE // 8]]
-        new[at:at + SLICE // 8] = run[1:] != run[:-1]
-    lowest = np.minimum.reduceat(np.repeat(first_owner, strings)[order], np.flatnonzero(new))
-    earliest = np.empty(len(order), np.int64)
-    earliest[order] = lowest[np.cumsum(new) - 1]
+    phrase = np.repeat(np.arange(len(numbers), dtype=np.int32), strings)
+    view = lambda kind: np.ndarray((len(text) - SPAN + 1,), kind, text, strides=(1,))
+    # Suffixes are dealt by their first bytes, so that only a part of them is copied and sorted at a time.
+    parts = 1 + len(suffix) // SORTED
+    part_of = ((view("<u8")[suffix] * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(40)) % np.uint64(parts)).astype(np.int32)
+    earliest = np.empty(len(suffix), np.int64)
+    for number in range(parts):
+        mine = np.flatnonzero(part_of == number)
+        if not len(mine):
+            continue
+        cut = view(f"S{SPAN}")[suffix[mine]]
+        order = np.argsort(cut, kind="stable")
+        mine, cut = mine[order], cut[order]
+        new = np.r_[True, cut[1:] != cut[:-1]]
+        earliest[mine] = np.minimum.reduceat(first_owner[phrase[mine]], np.flatnonzero(new))[np.cumsum(new) - 1]
     answers, at = [], 0
     for n in sizes:
         e, o = entries[at:at + n], owners[at:at + n]
