@@ -33,7 +33,7 @@ BLOCK_BYTES = 1_000_000  # small enough that a compressed block is no oversized
 SLICE = 1 << 20
 TRIGGER_SHARD, PHRASE_SHARD = 8_000_000, 2_500_000  # bytes of text per shard
 SORTED = 200_000  # suffixes sorted at a time
-CROWD = 100_000  # documents with one trigger from which its phrases are split into single strings
+CROWD = 5_000  # documents with one trigger from which its phrases are split into single strings
 BLOCKS = "block long, ids binary, sizes binary, texts binary, n_bytes long"
 NO_ID = np.iinfo(np.int64).max  # documents without an id come after all others
 
