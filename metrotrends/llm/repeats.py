@@ -113,7 +113,9 @@ class Block:
         ends = valid.copy()
         ends[:-1] &= ~valid[1:] | (where[1:] != where[:-1])
         first = np.flatnonzero(begins)
-        return first + at, np.flatnonzero(ends) + 1 - first, hashes[where[first]]
+        # Smallest hashes are small numbers; mixed again, triggers spread evenly over the shards.
+        trigger = hashes[where[first]] * np.uint64(0xD6E8FEB86659FD93)
+        return first + at, np.flatnonzero(ends) + 1 - first, (trigger ^ (trigger >> np.uint64(32))) * np.uint64(0x9E3779B97F4A7C15)
 
     def triggers(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Distinct triggers in order, in how many documents each is (at most 255), and each phrase's place among them."""
