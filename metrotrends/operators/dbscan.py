@@ -215,17 +215,18 @@ def neighbor_pairs(points: DataFrame, keys: list[str], eps: float = DEFAULT.eps,
     return _pairs_from_blocks(blocked, keys, _pack_count(int(work), params.pack_rows, _parallelism(pts)), eps)
 
 
-def _components(links: DataFrame, core_ids: DataFrame, max_rounds: int = 200) -> DataFrame:
+def _components(links: DataFrame, core_ids: DataFrame) -> DataFrame:
     """Min-label connected components over undirected links (id_a, id_b); returns (id, label).
 
     Each round propagates the smallest label across links and then jumps
-    every label to its own label's label, which shortens chains quickly.
+    every label to its own label's label, which shortens chains quickly, until
+    no label changes.
     Labels are checkpointed every round to cut lineage.
     """
     labels = core_ids.select("id", F.col("id").alias("label"))
     und = links.select(F.col("id_a").alias("src"), F.col("id_b").alias("dst")).unionByName(
         links.select(F.col("id_b").alias("src"), F.col("id_a").alias("dst"))).transform(materialize)
-    for _ in range(max_rounds):
+    while True:
         prop = und.join(labels, und.src == labels.id).select(F.col("dst").alias("id"), F.col("label"))
         step = labels.unionByName(prop).groupBy("id").agg(F.min("label").alias("label"))
         hop = step.alias("a").join(step.alias("b"), F.col("a.label") == F.col("b.id"), "left").select(
@@ -237,7 +238,6 @@ def _components(links: DataFrame, core_ids: DataFrame, max_rounds: int = 200) ->
         labels = new
         if changed == 0:
             return labels
-    raise RuntimeError("connected components did not converge")
 
 
 def _units(blocked: DataFrame, keys: list[str], cols: list[str]) -> DataFrame:

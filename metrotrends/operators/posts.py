@@ -14,6 +14,7 @@ from metrotrends.functions.geo import valid_lat_lon
 from metrotrends.functions.text import normalize_for_embedding, normalize_topic, parse_iso_instant
 from metrotrends.functions.vectors import norm
 from metrotrends.operators.locate import with_location
+from metrotrends.operators.ordering import in_ranges
 
 CLEAN_COLUMNS = ["id", "topic", "ts", "lat", "lon", "text", "embedding", "location_id", "d_trend_id", "d_location_id"]
 
@@ -128,21 +129,21 @@ def normalized_text(posts: DataFrame, stop_words: list[str]) -> DataFrame:
     return p.select("id", normalize_for_embedding(F.col("text"), stop_words).alias("processed_text"))
 
 
-def late_posts(clean: DataFrame, delay_s: int = 900, ids_per_bucket: int = 1_000_000) -> DataFrame:
+def late_posts(clean: DataFrame, delay_s: int = 900, ranges: int | None = None) -> DataFrame:
     """Posts whose time trails the latest earlier-arrived post by more than ``delay_s``.
 
-    Arrival order is id order. The prefix maximum is computed in id buckets:
-    each bucket's maximum goes into a small summary (one row per bucket) that
-    gives every bucket the maximum of all buckets before it, and a window
-    inside each bucket finishes the job, so no task holds the whole table.
+    Arrival order is id order. The prefix maximum is computed in ranges of ids
+    that hold about equally many posts, however sparse the ids are: a summary
+    (one row per range) gives every range the maximum of all ranges before it,
+    and a window inside each range finishes the job, so no task holds the
+    whole table.
     """
-    df = clean.select("id", "ts").withColumn("_bucket", F.floor(F.col("id") / ids_per_bucket))
-    bucket_max = df.groupBy("_bucket").agg(F.max("ts").alias("_bmax"))
-    w_buckets = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    carry = bucket_max.select("_bucket", F.max("_bmax").over(w_buckets).alias("_carry"))
-    w_in = Window.partitionBy("_bucket").orderBy("id").rowsBetween(Window.unboundedPreceding, -1)
-    local = df.withColumn("_local", F.max("ts").over(w_in))
-    j = local.join(carry, "_bucket", "left")
+    df = in_ranges(clean.select("id", "ts"), ["id"], ranges)
+    range_max = df.groupBy("_pid").agg(F.max("ts").alias("_max"))
+    w_before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    carry = range_max.select("_pid", F.max("_max").over(w_before).alias("_carry"))
+    w_in = Window.partitionBy("_pid").orderBy("id").rowsBetween(Window.unboundedPreceding, -1)
+    j = df.withColumn("_local", F.max("ts").over(w_in)).join(carry, "_pid")
     out = j.withColumn("max_prior_ts", F.greatest(F.col("_local"), F.col("_carry")))
     late = out.filter(F.col("ts") < F.col("max_prior_ts") - F.expr(f"INTERVAL {int(delay_s)} SECONDS"))
     behind_us = F.unix_micros(F.col("max_prior_ts")) - F.unix_micros(F.col("ts"))
