@@ -1,6 +1,9 @@
+import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from metrotrends.operators.locate import with_location
 from metrotrends.operators.spatial import covered_fraction, points_in_polygons
 from metrotrends.plans import spatial as S
 
@@ -104,3 +107,21 @@ def test_reprojection_round_trip(spark, sf001):
         (F.abs(geo.mercator_lat(F.col("y_m")) - F.col("lat")) / F.greatest(F.abs("lat"), F.lit(1.0))).alias("elat"))
     worst = back.agg(*[F.max(c) for c in back.columns]).first()
     assert all(w < 1e-6 for w in worst)
+
+
+def test_nearest_of_many_metros(spark):
+    rng = np.random.default_rng(4)
+    # Made-up metros: dense in one region, sparse elsewhere, with points at the poles and the date line.
+    lat = np.r_[rng.uniform(40, 50, 300), rng.uniform(-90, 90, 60)]
+    lon = np.r_[rng.uniform(0, 12, 300), rng.uniform(-180, 180, 60)]
+    plat = np.r_[rng.uniform(-90, 90, 500), rng.uniform(38, 52, 500), 90, -90, 0, 0]
+    plon = np.r_[rng.uniform(-180, 180, 500), rng.uniform(-2, 14, 500), 0, 180, 180, -180]
+    metros = spark.createDataFrame(pd.DataFrame({"location_id": np.arange(1, 361), "lat": lat, "lon": lon}))
+    points = spark.createDataFrame(pd.DataFrame({"id": np.arange(len(plat)), "lat": plat, "lon": plon}))
+    got = with_location(points, metros, keep_km=True).toPandas().sort_values("id")
+    a, b, c, d = (np.radians(x) for x in (plat[:, None], plon[:, None], lat, lon))
+    h = np.sin((c - a) / 2) ** 2 + np.cos(a) * np.cos(c) * np.sin((d - b) / 2) ** 2
+    km = 2 * 6371 * np.arcsin(np.sqrt(np.minimum(1, h)))
+    assert list(got.columns) == ["id", "lat", "lon", "location_id", "km"]
+    np.testing.assert_allclose(got["km"], km.min(1), atol=1e-3)
+    assert (got["location_id"].to_numpy() == np.where(km.min(1) <= 100, km.argmin(1) + 1, 0)).all()
