@@ -1,13 +1,14 @@
 """Secret scanning: fixed rules, and a character convolutional network for what they miss.
 
 The rules find assignments to names such as ``password``, cloud access keys
-and long hexadecimal strings. Every other long string of letters and digits is
-a candidate, which the network judges together with the characters around it.
+and long hexadecimal strings. Every long string of letters and digits that they do
+not cover whole is a candidate, which the network judges together with the characters around it.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from dataclasses import dataclass
 
 import numpy as np
@@ -164,11 +165,27 @@ def rule_spans(text: str) -> list[tuple[int, int, str]]:
     return found
 
 
+def joined(spans: list[tuple[int, int, str]]) -> list[tuple[int, int]]:
+    """What the spans cover, as stretches in order that neither overlap nor touch."""
+    out: list[tuple[int, int]] = []
+    for start, end, _ in sorted(spans):
+        if out and start <= out[-1][1]:
+            out[-1] = out[-1][0], max(end, out[-1][1])
+        else:
+            out.append((start, end))
+    return out
+
+
 def scan(text: str, net: CharNetwork) -> list[tuple[int, int, str]]:
-    """All spans (start, end, kind) of a text in code points, end exclusive, by start and then by kind."""
+    """All spans (start, end, kind) of a text in code points, end exclusive, by start and then by kind.
+
+    The network judges every candidate that the rules do not cover from end to
+    end, and judges it whole: a rule may have found only a harmless part of it.
+    """
     found = rule_spans(text)
     others = [m.span() for m in CANDIDATE.finditer(text) if MIXED.search(m.group())]
-    others = [(a, b) for a, b in others if not any(s < b and a < e for s, e, _ in found)]
+    ruled = joined(found)
+    others = [(a, b) for a, b in others if not any(e >= b for _, e in ruled[:bisect_right(ruled, a, key=lambda r: r[0])][-1:])]
     for at in range(0, len(others), 256):
         codes = [encode(text, a, b) for a, b in others[at:at + 256]]
         scores = net.scores(np.concatenate(codes))
