@@ -1,8 +1,9 @@
 """Secret scanning: fixed rules, and a character convolutional network for what they miss.
 
 The rules find assignments to names such as ``password``, cloud access keys
-and long hexadecimal strings. Every long string of letters and digits that they do
-not cover whole is a candidate, which the network judges together with the characters around it.
+and long hexadecimal strings. Every other long string, or one that they cover
+only in part, is a candidate, which the network judges together with the
+characters around it.
 """
 
 from __future__ import annotations
@@ -26,40 +27,60 @@ RULES = {
 KINDS = [*RULES, "model"]
 NAMES = ("password", "passwd", "secret", "token", "api")
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_.=-]{12,}")
-MIXED = re.compile(r"[0-9].*[A-Za-z]|[A-Za-z].*[0-9]", re.S)
 
 BEFORE, INSIDE, AFTER = 20, 40, 10
 WIDTH, FILTERS = 5, 24
+# Common parts of English, German, French and Spanish words, which make up long ordinary ones.
+PARTS = """the ra ti on er al en is mo que ber st and ing tion ment ness able ible less ful ly ed es re un in im dis inter trans over under
+con com pro pre sub super per ex de at or as it to of for with this that have not all out ough ight ph ch sh th wh ck tr str pl cl fr gr br dr bl
+ence ance ity ive ous ical ology graph meter scope port form struct ject spect duct vert press tract scrib ship hood ward wise work house land
+sch ung heit keit lich isch zu ver be ge ein auf aus ab an nach vor bei durch gegen zwischen arbeit recht schrift zeit tag haus pfl pfand zw
+und der die das ist von mit dem den nicht sich auch schaft bar sam los voll tum chen lein eit ach wirt kraft werk bund stadt spiel sprach
+le la les des du ne est pas pour dans sur par plus eau eux aux oir eur euse ette elle ais ait ent ont aire ique isme iste oup ieu oui tre vre
+el los las una por con para como mas pero cion dad mente ado ido ando iendo ero era oso osa illo illa ar er ir amos emos aba ez az qui gue""".split()
 # Signs of the candidate and of its surroundings have codes of their own; 0 is "nothing there".
 LETTERS = "abcdefghijklmnopqrstuvwxyz"
-MARKS = "0A+/_.=-\"':@ <>"
-CODES = 2 * (len(LETTERS) + len(MARKS) + 1) + 1
+MARKS = "0+/_.=-\"':@ <>"
+SIGNS = LETTERS + LETTERS.upper() + MARKS
+CODES = 2 * (len(SIGNS) + 1) + 1
 
 
 def _codes() -> np.ndarray:
-    table = np.full(128, len(LETTERS) + len(MARKS) + 1, np.int64)
-    for i, c in enumerate(LETTERS + MARKS):
+    table = np.full(129, len(SIGNS) + 1, np.uint8)
+    for i, c in enumerate(SIGNS):
         table[ord(c)] = i + 1
     table[ord("0"):ord("9") + 1] = table[ord("0")]
-    table[ord("A"):ord("Z") + 1] = table[ord("A")]
     return table
 
 
 TABLE = _codes()
 
 
+def windows(text: str, spans: list[tuple[int, int]]) -> tuple[np.ndarray, np.ndarray]:
+    """Code windows for candidates in order of place, and the row where those of each candidate begin.
+
+    There is one window per ``INSIDE`` characters of a candidate, each with the text around.
+    """
+    first = max(0, spans[0][0] - BEFORE)
+    chars = np.frombuffer(text[first:spans[-1][1] + AFTER].encode("utf-32-le", "surrogatepass"), "<u4")
+    codes = TABLE[np.minimum(chars, 128)]
+    starts, ends = np.array(spans).T - first
+    counts = -((starts - ends) // INSIDE)
+    begins = np.cumsum(counts) - counts
+    at = np.repeat(starts, counts) + INSIDE * (np.arange(counts.sum()) - np.repeat(begins, counts))
+    upto = np.minimum(at + INSIDE, np.repeat(ends, counts))
+    place = np.hstack([at[:, None] + np.arange(-BEFORE, INSIDE), upto[:, None] + np.arange(AFTER)])
+    there = (place >= 0) & (place < len(codes))
+    there[:, BEFORE:BEFORE + INSIDE] &= place[:, BEFORE:BEFORE + INSIDE] < upto[:, None]
+    rows = codes[np.clip(place, 0, len(codes) - 1)]
+    rows[:, :BEFORE] += CODES // 2
+    rows[:, BEFORE + INSIDE:] += CODES // 2
+    return np.where(there, rows, 0), begins
+
+
 def encode(text: str, start: int, end: int) -> np.ndarray:
-    """Code windows for a candidate: one per ``INSIDE`` characters of it, each with the text around."""
-    rows = []
-    for at in range(start, end, INSIDE):
-        upto = min(at + INSIDE, end)
-        left, right = text[max(0, at - BEFORE):at], text[upto:upto + AFTER]
-        row = np.zeros(BEFORE + INSIDE + AFTER, np.int64)
-        for piece, place, shift in ((left, BEFORE - len(left), CODES // 2), (text[at:upto], BEFORE, 0), (right, BEFORE + INSIDE, CODES // 2)):
-            chars = np.frombuffer(piece.encode("utf-32-le", "surrogatepass"), "<u4")
-            row[place:place + len(piece)] = np.where(chars < 128, TABLE[np.minimum(chars, 127)], CODES // 2) + shift
-        rows.append(row)
-    return np.array(rows)
+    """The code windows of one candidate."""
+    return windows(text, [(start, end)])[0]
 
 
 @dataclass
@@ -72,40 +93,48 @@ class CharNetwork:
     temperature: float = 1.0
     threshold: float = 0.5
 
-    def respond(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def sums(self, codes: np.ndarray) -> np.ndarray:
         steps = codes.shape[1] - WIDTH + 1
-        sums = sum(self.filters[k][codes[:, k:k + steps]] for k in range(WIDTH)) + self.bias
+        return sum(self.filters[k][codes[:, k:k + steps]] for k in range(WIDTH)) + self.bias
+
+    def respond(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        sums = self.sums(codes)
         best = sums.argmax(1)
         return best, np.maximum(0, np.take_along_axis(sums, best[:, None], 1)[:, 0])
 
     def scores(self, codes: np.ndarray) -> np.ndarray:
-        return sigmoid((self.respond(codes)[1] @ self.out[:-1] + self.out[-1]) / self.temperature)
+        top = np.concatenate([self.sums(codes[i:i + 256]).max(1) for i in range(0, len(codes), 256)])
+        return sigmoid((np.maximum(0, top) @ self.out[:-1] + self.out[-1]) / self.temperature)
 
 
-def example_findings(count: int = 3000, seed: int = 3) -> list[tuple[str, int, int, int]]:
+def example_findings(count: int = 6000, seed: int = 3) -> list[tuple[str, int, int, int]]:
     """Made-up labelled findings (text, start, end, label) that the network learns from.
 
-    Secrets are random strings in the alphabets of common key formats, after
-    the words that introduce them. The others are what looks alike: mail and
-    web addresses, file names, versions, dates, numbered names.
+    Secrets are random strings in the alphabets of common key formats, some
+    without digits, after the words that introduce them. The others are what
+    looks alike: long ordinary words, mail and web addresses, file names,
+    versions, dates, numbered names.
     """
     rng = np.random.default_rng(seed)
     pick = lambda options: options[int(rng.integers(len(options)))]
-    word = lambda: "".join(pick(("the", "ra", "ti", "on", "er", "al", "en", "is", "mo", "que", "ber", "st")) for _ in range(rng.integers(1, 4)))
+    word = lambda: "".join(pick(PARTS) for _ in range(rng.integers(1, 4)))
     digits = lambda n: "".join(map(str, rng.integers(0, 10, n)))
-    alphabets = (LETTERS + "0123456789", LETTERS + LETTERS.upper() + "0123456789", LETTERS + LETTERS.upper() + "0123456789+/",
+    long = lambda: "".join(pick(PARTS) for _ in range(rng.integers(4, 9)))
+    alphabets = (LETTERS, LETTERS + LETTERS.upper(), LETTERS.upper(), LETTERS + "0123456789", LETTERS + LETTERS.upper() + "0123456789", LETTERS + LETTERS.upper() + "0123456789+/",
                  LETTERS.upper() + "0123456789", LETTERS + LETTERS.upper() + "0123456789-_")
     starts = ("", "", "ghp_", "sk-", "xoxb-", "key-", "AIza", "glpat-")
     leads = ("key ", "auth: ", "Bearer ", "pwd=", "credential \"", "private_key = '", "access ", "login ", "", "")
     plain = (lambda: f"{word()}{digits(2)}.example.com", lambda: f"www.{word()}{digits(1)}.org/{word()}/{word()}", lambda: f"{word()}_{word()}_{digits(4)}.txt",
              lambda: f"{word()}-{word()}-{digits(2)}-{word()}", lambda: f"/usr/lib/{word()}{digits(1)}/{word()}", lambda: f"v{digits(1)}.{digits(2)}.{digits(1)}-{word()}.{digits(3)}",
-             lambda: f"{digits(4)}-{digits(2)}-{digits(2)}T{digits(2)}", lambda: f"{word().title()}{word().title()}{word().title()}{digits(2)}", lambda: f"{word()}.{word()}.{word()}{digits(2)}")
+             lambda: f"{digits(4)}-{digits(2)}-{digits(2)}T{digits(2)}", lambda: f"{word().title()}{word().title()}{word().title()}{digits(2)}", lambda: f"{word()}.{word()}.{word()}{digits(2)}",
+             lambda: f"{long()}{pick(('', '', '.'))}", lambda: long(), lambda: long().title(), lambda: long().upper(), lambda: f"{word()}-{word()}-{word()}", lambda: f"{word()}/{word()}_{word()}",
+             lambda: digits(16), lambda: pick("-=_.") * int(rng.integers(12, 60)))
     found = []
     for i in range(count):
         label = i % 2
         if label:
             letters = pick(alphabets)
-            body = pick(starts) + "".join(letters[j] for j in rng.integers(0, len(letters), rng.integers(16, 44))) + digits(1)
+            body = pick(starts) + "".join(letters[j] for j in rng.integers(0, len(letters), rng.integers(16, 44)))
         else:
             body = pick(plain)()
             body += "" if len(body) >= 12 else "." + word() + word() + word()
@@ -123,7 +152,7 @@ def fit(findings: list[tuple[str, int, int, int]], least_recall: float = 0.98, e
     rng = np.random.default_rng(seed)
     windows = [(row, label) for text, start, end, label in findings for row in encode(text, start, end)[:1]]
     y = np.array([w[1] for w in windows], np.float64)
-    net = CharNetwork(rng.normal(0, 0.1, (WIDTH, CODES, FILTERS)), np.zeros(FILTERS), np.r_[rng.normal(0, 0.3, FILTERS), 0.0])
+    net = CharNetwork(rng.normal(0, 0.1, (WIDTH, CODES, FILTERS)).astype(np.float32), np.zeros(FILTERS, np.float32), np.r_[rng.normal(0, 0.3, FILTERS), 0.0])
     if len(set(y)) < 2:
         net.threshold = 2.0
         return net
@@ -183,13 +212,12 @@ def scan(text: str, net: CharNetwork) -> list[tuple[int, int, str]]:
     end, and judges it whole: a rule may have found only a harmless part of it.
     """
     found = rule_spans(text)
-    others = [m.span() for m in CANDIDATE.finditer(text) if MIXED.search(m.group())]
+    others = [m.span() for m in CANDIDATE.finditer(text)]
     ruled = joined(found)
     others = [(a, b) for a, b in others if not any(e >= b for _, e in ruled[:bisect_right(ruled, a, key=lambda r: r[0])][-1:])]
     for at in range(0, len(others), 256):
-        codes = [encode(text, a, b) for a, b in others[at:at + 256]]
-        scores = net.scores(np.concatenate(codes))
-        best = np.maximum.reduceat(scores, np.cumsum([0, *map(len, codes[:-1])]))
+        codes, begins = windows(text, others[at:at + 256])
+        best = np.maximum.reduceat(net.scores(codes), begins)
         found += [(a, b, "model") for (a, b), s in zip(others[at:], best) if s >= net.threshold]
     return sorted(found, key=lambda x: (x[0], KINDS.index(x[2])))
 
