@@ -70,11 +70,13 @@ class Params:
     merged_points_cap: int = 100
     keywords_k: int = 5
     samples_k: int = 10
-    # Physical tuning: largest clustering group handled inside one task, and
-    # rows per block when a larger group is split into block pairs.
+    # Physical tuning: largest clustering group handled inside one task,
+    # rows per block when a larger group is split into block pairs, and posts
+    # of one metro and topic that the detector takes at a time.
     local_group_max: int = 2048
     block_rows: int = 1024
     pack_rows: int = 50000
+    slice_rows: int = 20000
 
 
 DEFAULT = Params()
