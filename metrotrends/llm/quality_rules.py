@@ -124,13 +124,14 @@ def fit(texts: list[str], good: np.ndarray, weights: np.ndarray, longest: int =
 
     A logistic regression that gives each line its document's label first
     tells which lines of bad documents look like content. The random field is
-    then fitted to those line labels by gradient ascent on its likelihood. Without
-    documents of both classes every line is content.
+    then fitted to those line labels by gradient ascent on its likelihood. Texts of
+    more than ``longest`` lines are learned in pieces, which share the text's weight.
+    Without documents of both classes every line is content.
     """
     if len(set(good)) < 2:
         return LineModel(np.r_[1.0, np.zeros(FEATURES - 1)], np.zeros((2, 2)))
-    found = [(measure(t).lines[:longest], g, w) for t, g, w in zip(texts, good, weights)]
-    found = [x for x in found if len(x[0])]
+    found = [(lines[i:i + longest], g, w * len(lines[i:i + longest]) / len(lines))
+             for lines, g, w in ((measure(t).lines, g, w) for t, g, w in zip(texts, good, weights)) for i in range(0, len(lines), longest)]
     n, steps = len(found), max(len(x[0]) for x in found)
     x, on = np.zeros((n, steps, FEATURES)), np.zeros((n, steps))
     for i, (lines, _, _) in enumerate(found):
