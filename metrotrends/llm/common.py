@@ -151,6 +151,20 @@ def aligned(batches: Iterator[pa.RecordBatch], key: str, rows: int = 20_000) ->
         yield pa.Table.from_batches(held)
 
 
+def unite(root: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
+    """Unite the sets of each pair; ``root`` holds every member's smallest fellow, before and after."""
+    if not len(left):
+        return
+    for a, b in zip(left.tolist(), right.tolist()):
+        while root[a] != a:
+            a = root[a]
+        while root[b] != b:
+            b = root[b]
+        root[max(a, b)] = min(a, b)
+    while (root[root] != root).any():
+        root[:] = root[root]
+
+
 def connected(links: DataFrame) -> DataFrame:
     """The smallest node reachable (``label``) from every ``node`` of ``links`` (a long, b long).
 

@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from metrotrends.llm import exact_dedup, mixing, near_dups, packing, quality_model, quality_rules, repeats, secret_scan, toxicity
+from metrotrends.llm import (alignment, conversation_trie, exact_dedup, mixing, near_dups, packing, quality_model, quality_rules, repeats,
+                             secret_scan, similar_vectors, toxicity)
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -74,3 +75,19 @@ def near_copies(spark: SparkSession, root: str) -> DataFrame:
 def source_mix(spark: SparkSession, root: str) -> DataFrame:
     """How much of every document the weighted mix of sources takes."""
     return mixing.mix_sizes(table(spark, root, "documents"))
+
+
+def token_alignment(spark: SparkSession, root: str, tokenizers: str | None = None) -> DataFrame:
+    """How the tokens that a byte-level and a piece tokenizer make of every document correspond."""
+    folder = tokenizers or os.environ["TOKENIZER_DIR"]
+    return alignment.compare_tokenizers(table(spark, root, "documents"), os.path.join(folder, "byte_bpe_50k.json"), os.path.join(folder, "piece_bpe_32k.model"))
+
+
+def similar_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of near copies among all embeddings."""
+    return similar_vectors.group_similar(table(spark, root, "embeddings"))
+
+
+def conversation_tree(spark: SparkSession, root: str) -> DataFrame:
+    """Which conversations share their first turns, after every fifth one has lent its start to the next four."""
+    return conversation_trie.build_trie(conversation_trie.rebuilt_paths(table(spark, root, "conversations")))
