@@ -43,11 +43,12 @@ def annotate(docs: DataFrame, name: str, schema: T.StructType | str,
              score: Callable[[list[str]], dict[str, list | np.ndarray]], keep: list[str] | None = None) -> DataFrame:
     """The columns ``keep`` of ``docs`` (all by default) with one more struct column that ``score`` computes from the texts.
 
-    Rows stay where they are, other columns pass through Arrow untouched, and
+    The new column comes last; where ``name`` is taken, it gets underscores. Rows stay where they are, other columns pass through Arrow untouched, and
     a null text reaches ``score`` as the empty text. ``score`` gets about
     2 MB of text at a time, or one longer text.
     """
     keep = docs.columns if keep is None else keep
+    name = free_name(docs.select(*keep), name)
     kind = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
     arrow = pa.struct([(f.name, _arrow_type(f.dataType)) for f in kind.fields])
 
@@ -107,12 +108,13 @@ def window_hashes(words: np.ndarray, width: int) -> np.ndarray:
 
 
 def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, learn: Column | None = None,
-                   per_class: int = 1500) -> tuple[list[str], np.ndarray, np.ndarray]:
+                   per_class: int = 1500, most_bytes: int = 200_000) -> tuple[list[str], np.ndarray, np.ndarray]:
     """Texts, labels (0 or 1) and weights of at most ``per_class`` documents of each label, for fitting a model.
 
     ``learn`` (over ``doc_id``) says which labels may be learned from. The
     sample is the first rows in order of a hash of the id, so reruns agree and
-    every part of the corpus is as likely to be in it. The weights give both
+    every part of the corpus is as likely to be in it. Of rows that repeat an id one
+    counts, and texts of more than ``most_bytes`` are not learned from. The weights give both
     classes the share that they have among all labels.
     """
     known = labels.filter(F.col(label).isin(0, 1) & F.col("doc_id").isNotNull() & (F.lit(True) if learn is None else learn))
@@ -120,7 +122,8 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, learn: Column
     totals = dict(known.groupBy("label").count().collect())
     chosen = [known.filter(F.col("label") == v).orderBy(F.xxhash64("doc_id"), "doc_id").limit(per_class) for v in (0, 1)]
     picked = chosen[0].union(chosen[1])  # at most 2 * per_class ids: small enough to broadcast
-    rows = docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id").select("text", "label", "doc_id").collect()
+    texts = docs.filter(F.coalesce(F.octet_length("text"), F.lit(0)) <= most_bytes).select("doc_id", "text")
+    rows = texts.join(F.broadcast(picked), "doc_id").groupBy("doc_id").agg(F.min("text").alias("text"), F.max("label").alias("label")).collect()
     rows.sort(key=lambda r: (r.doc_id, r.text or ""))
     y = np.array([r.label for r in rows], np.float64)
     share = np.array([totals.get(v, 0) / max(1, (y == v).sum()) for v in (0, 1)])
@@ -165,13 +168,27 @@ def unite(root: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
         root[:] = root[root]
 
 
+def fewer_links(links: DataFrame) -> DataFrame:
+    """About one link a node that connects the same nodes as ``links`` (a long, b long).
+
+    Every ``a`` keeps the link to its smallest neighbour and hands its others over to
+    that one. Each node may stand in any number of links as ``b``, but only in few as ``a``.
+    """
+    for _ in range(2):
+        near = links.filter("a <> b").groupBy("a").agg(F.collect_set("b").alias("near"))
+        together = near.select(F.array_append("near", F.col("a")).alias("together"))
+        links = together.select(F.explode("together").alias("a"), F.array_min("together").alias("b"))
+    return links.filter("a <> b").distinct()
+
+
 def connected(links: DataFrame) -> DataFrame:
-    """The smallest node reachable (``label``) from every ``node`` of ``links`` (a long, b long).
+    """The smallest node reachable (``label``) from every ``node`` of ``links`` (a long, b long; few links for each a).
 
     Each round takes the smallest label among the neighbours and then the
     label of that label, until nothing changes. Labels are staged per round.
     """
-    both = stage(links.select("a", "b").union(links.select("b", "a")).filter("a <> b").distinct(), "links")
+    few = stage(fewer_links(links), "links")
+    both = stage(few.union(few.select("b", "a")).distinct(), "links")
     labels = stage(both.groupBy(F.col("a").alias("node")).agg(F.least("node", F.min("b")).alias("label")), "labels")
     while True:
         near = both.join(labels, F.col("b") == F.col("node")).groupBy("a").agg(F.min("label").alias("near"))

@@ -6,26 +6,28 @@ permutations fill 32 bands of four. Documents that share a band and have
 similar signatures form coarse groups; within these the full sets decide.
 
 Equal sets count once. Within a group only the links that hold it together are
-emitted, never all pairs, and large groups are compared piece by piece.
+emitted, never all pairs. Members of a large group are compared with a few pivots
+first; only those that no pivot reaches are compared with all others, part by part.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from metrotrends.llm.common import WordHashes, aligned, connected, free_name, small_batches, stage, window_hashes
+from metrotrends.llm.common import WordHashes, aligned, connected, free_name, small_batches, stage, unite, window_hashes
 
 SHINGLE = 5
 PERMUTATIONS = 64
 BANDS = 32
 BUCKET_ROWS = 4096
 PIECE_SHINGLES = 500_000
+PIVOTS = 4
 # Signatures of sets with a similarity of 0.75 agree this much but for one pair in billions.
 LEAST_AGREEMENT = 0.5
 _rng = np.random.default_rng(9)
@@ -73,92 +75,137 @@ def profile(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(run, f"row long, doc_id long, text string, {PROFILE}")
 
 
-def _pieces(key: Column, size: Column, most: int, member: Column) -> Column:
-    """A struct ``at`` (unit, side) that deals a key's rows to units of at most about twice ``most``, so that any two rows meet."""
-    n = F.ceil(size / F.lit(most)).cast("int")
-    own = F.pmod(F.xxhash64(member), n).cast("int")
-    pair = F.explode(F.transform(F.sequence(F.lit(0), n - 1), lambda other: F.struct(
-        F.when(n == 1, key).otherwise(F.xxhash64(key, F.least(own, other), F.greatest(own, other))).alias("unit"),
-        F.when(other == own, 0).when(own < other, 1).otherwise(2).alias("side"))))
-    return pair.alias("at")
+def large_group_links(rows: DataFrame, payload: str, most: int, alike: Callable[[list, list], np.ndarray]) -> tuple[DataFrame, DataFrame]:
+    """Connect large groups through a few pivots, so that few members have to meet all others.
+
+    ``rows`` are (label, node, weight, payload); ``alike`` tells which of some payloads
+    are similar to which pivots. Returns links to a pivot, and ``units`` (unit,
+    node, guest, payload) in which all pairs are still to be compared, but for those of
+    two guests. Members known to be connected share one node there. Groups of a weight
+    up to ``most`` are one unit. Larger ones are cut, and only what no pivot reaches is copied to every part.
+    """
+    sizes = rows.groupBy("label").agg(F.ceil(F.sum("weight") / most).cast("int").alias("pieces"))
+    small = rows.join(sizes.filter("pieces = 1"), "label").select(F.col("label").alias("unit"), "node", F.lit(False).alias("guest"), payload)
+    large = rows.join(sizes.filter("pieces > 1"), "label").withColumn("piece", F.pmod(F.xxhash64("node"), "pieces").cast("int"))
+    large = stage(large.select("label", "pieces", "piece", "node", payload), "large-groups")
+    first = [F.min_by(F.struct("node", payload), F.xxhash64("node", F.lit(k))) for k in range(PIVOTS)]
+    pivots = stage(large.groupBy("label", "pieces").agg(F.array(*first).alias("p")).select("label", "pieces", F.posexplode("p").alias("number", "p")), "pivots")
+    copies = pivots.select("label", F.explode(F.sequence(F.lit(0), F.col("pieces") - 1)).alias("piece"), "number", "p.*")
+    unit = F.xxhash64("label", "piece")
+    met = large.select("label", "piece", F.lit(-1).alias("number"), "node", payload).unionByName(copies).withColumn("unit", unit)
+
+    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in aligned(batches, "unit", 200):
+            unit, number = table.column("unit").to_numpy(), table.column("number").to_numpy()
+            for i, j in stretches(unit):
+                order = np.argsort(number[i:j], kind="stable") + i
+                members, chosen = order[:-PIVOTS], order[-PIVOTS:]
+                near = alike(table.column(payload).take(pa.array(members)).to_pylist(), table.column(payload).take(pa.array(chosen)).to_pylist())
+                rows = table.select(["label", "node"]).take(pa.array(members)).combine_chunks()
+                mask = pa.array(near @ (1 << np.arange(PIVOTS)), pa.int32())
+                yield from rows.append_column("mask", mask).to_batches()
+
+    marks = stage(met.repartition("unit").sortWithinPartitions("unit").mapInArrow(mark, "label long, node long, mask int"), "pivot-marks")
+    reach = F.greatest(*(F.struct(F.sum(F.col("mask").bitwiseAND(1 << k)) / (1 << k), F.lit(k).alias("k")) for k in range(PIVOTS)))["k"]
+    known = marks.groupBy("label").agg(reach.alias("number"), F.collect_set("mask").alias("masks"))
+    grow = lambda seen, mask: F.when(seen.bitwiseAND(mask) != 0, seen.bitwiseOR(mask)).otherwise(seen)
+    joined = F.aggregate(F.array_repeat(F.lit(0), PIVOTS), F.expr("shiftleft(1, number)"), lambda seen, _: F.aggregate("masks", seen, grow))
+    main = known.select("label", "number", joined.alias("main"), F.exists("masks", lambda m: m.bitwiseAND(joined) == 0).alias("open"))
+    main = main.join(pivots.select("label", "number", F.col("p.node").alias("pivot")), ["label", "number"])
+    reached = stage(marks.join(main, "label").select("label", "node", "pivot", "open", (F.col("mask").bitwiseAND(F.col("main")) != 0).alias("known")), "reached")
+    left = large.join(reached.filter("open").drop("open"), ["label", "node"])
+    places = F.when(F.col("known"), F.array("piece")).otherwise(F.sequence(F.lit(0), F.col("pieces") - 1))
+    left = left.select("label", F.col("piece").alias("own"), F.when(F.col("known"), F.col("pivot")).otherwise(F.col("node")).alias("node"), payload,
+                       F.explode(places).alias("piece"))
+    units = small.union(left.select(unit.alias("unit"), "node", (F.col("own") != F.col("piece")).alias("guest"), payload))
+    return reached.filter("known").select(F.col("node").alias("a"), F.col("pivot").alias("b")), units
+
+
+def stretches(keys: np.ndarray) -> list[tuple[int, int]]:
+    """Where runs of equal neighbours begin and end."""
+    cuts = [0, *(np.flatnonzero(keys[1:] != keys[:-1]) + 1).tolist(), len(keys)]
+    return list(zip(cuts[:-1], cuts[1:]))
+
+
+def signs_of(signatures: list[bytes]) -> np.ndarray:
+    return np.frombuffer(b"".join(signatures), np.uint8).reshape(len(signatures), -1)
 
 
 def coarse_links(nodes: DataFrame) -> DataFrame:
     """Links that connect all nodes which share a band and have similar signatures."""
-    bands = nodes.select("node", F.explode("bands").alias("key"))
-    shared = bands.groupBy("key").agg(F.count("*").alias("n")).filter("n > 1")
-    dealt = bands.join(shared, "key").select("node", _pieces(F.col("key"), F.col("n"), BUCKET_ROWS, F.col("node")))
-    rows = dealt.select("node", "at.unit").join(nodes.select("node", "signature"), "node")
+    bands = nodes.select("node", F.explode("bands").alias("label"))
+    shared = bands.groupBy("label").agg(F.count("*").alias("n")).filter("n > 1")
+    rows = bands.join(shared, "label").select("label", "node").join(nodes.select("node", "signature"), "node")
+
+    def alike(members: list[bytes], pivots: list[bytes]) -> np.ndarray:
+        signs = signs_of(members)
+        return np.column_stack([(signs == p).mean(1) >= LEAST_AGREEMENT for p in signs_of(pivots)])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in aligned(batches, "unit"):
-            unit, node = table.column("unit").to_numpy(), table.column("node").to_numpy()
-            signs = np.frombuffer(b"".join(table.column("signature").to_pylist()), np.uint8).reshape(len(node), -1)
-            root, step = np.arange(len(node)), 1
+            unit, node, guest = (table.column(c).to_numpy() for c in ("unit", "node", "guest"))
+            signs = signs_of(table.column("signature").to_pylist())
+            new = np.r_[True, (unit[1:] != unit[:-1]) | (node[1:] != node[:-1])]
+            root, step = np.maximum.accumulate(np.where(new, np.arange(len(node)), 0)), 1
             while True:
                 left = np.flatnonzero(unit[:-step] == unit[step:])
                 if not len(left):
                     break
-                left = left[root[left] != root[left + step]]
-                alike = (signs[left] == signs[left + step]).mean(1) >= LEAST_AGREEMENT
-                join(root, left[alike], left[alike] + step)
+                left = left[(root[left] != root[left + step]) & ~(guest[left] & guest[left + step])]
+                near = (signs[left] == signs[left + step]).mean(1) >= LEAST_AGREEMENT
+                unite(root, left[near], left[near] + step)
                 step += 1
-            other = np.flatnonzero(root != np.arange(len(root)))
+            other = np.flatnonzero(node != node[root])
             yield pa.RecordBatch.from_arrays([pa.array(node[other]), pa.array(node[root[other]])], names=["a", "b"])
 
-    return rows.repartition("unit").sortWithinPartitions("unit").mapInArrow(compare, "a long, b long")
-
-
-def join(root: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
-    """Unite the sets of each pair; ``root`` holds every member's smallest fellow, before and after."""
-    if not len(left):
-        return
-    for a, b in zip(left.tolist(), right.tolist()):
-        while root[a] != a:
-            a = root[a]
-        while root[b] != b:
-            b = root[b]
-        root[max(a, b)] = min(a, b)
-    while (root[root] != root).any():
-        root[:] = root[root]
+    links, units = large_group_links(rows.withColumn("weight", F.lit(1)), "signature", BUCKET_ROWS, alike)
+    return links.union(units.repartition("unit").sortWithinPartitions("unit", "node").mapInArrow(compare, "a long, b long"))
 
 
 def confirmed_links(texts: DataFrame, least: int) -> DataFrame:
     """Links that connect all members of the coarse groups (label, node, n_shingles, text) whose full sets are similar enough."""
-    sizes = texts.groupBy("label").agg(F.sum("n_shingles").alias("total"))
-    dealt = texts.join(sizes, "label").select("node", "text", _pieces(F.col("label"), F.col("total"), PIECE_SHINGLES, F.col("node")))
-    rows = dealt.select("node", "text", "at.unit", "at.side")
+    def alike(members: list[str], pivots: list[str]) -> np.ndarray:
+        hashes = WordHashes()
+        fixed, near = [shingles(p, hashes) for p in pivots], np.zeros((len(members), len(pivots)), bool)
+        for i, text in enumerate(members):
+            mine = shingles(text, hashes)
+            for k, other in enumerate(fixed):
+                if least * max(len(mine), len(other)) <= 100 * min(len(mine), len(other)):
+                    common = len(np.intersect1d(mine, other, assume_unique=True))
+                    near[i, k] = 100 * common >= least * (len(mine) + len(other) - common)
+        return near
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
         for table in aligned(small_batches(batches), "unit", 200):
-            unit, node, side = (table.column(c).to_numpy() for c in ("unit", "node", "side"))
+            unit, node, guest = (table.column(c).to_numpy() for c in ("unit", "node", "guest"))
             texts = table.column("text").to_pylist()
-            cuts = [0, *(np.flatnonzero(unit[1:] != unit[:-1]) + 1).tolist(), len(unit)]
-            for a, b in zip(cuts[:-1], cuts[1:]):
-                root = similar_sets([shingles(t, hashes) for t in texts[a:b]], side[a:b], least)
-                other = np.flatnonzero(root != np.arange(b - a))
+            for a, b in stretches(unit):
+                root = similar_sets([shingles(t, hashes) for t in texts[a:b]], node[a:b], guest[a:b], least)
+                other = np.flatnonzero(node[a:b] != node[a:b][root])
                 if len(other):
                     yield pa.RecordBatch.from_arrays([pa.array(node[a:b][other]), pa.array(node[a:b][root[other]])], names=["a", "b"])
 
-    return rows.repartition("unit").sortWithinPartitions("unit").mapInArrow(compare, "a long, b long")
+    links, units = large_group_links(texts.withColumnRenamed("n_shingles", "weight"), "text", PIECE_SHINGLES, alike)
+    return links.union(units.repartition("unit").sortWithinPartitions("unit", "node").mapInArrow(compare, "a long, b long"))
 
 
-def similar_sets(sets: list[np.ndarray], side: np.ndarray, least: int) -> np.ndarray:
+def similar_sets(sets: list[np.ndarray], node: np.ndarray, guest: np.ndarray, least: int) -> np.ndarray:
     """For each set the smallest position connected with it by sets that share ``least`` percent of their union.
 
-    Sets of sides 1 and 2 are compared with the other side only.
+    Sets of the same node are connected; two guests aren't compared.
     """
     size = np.array([len(s) for s in sets])
     order = np.argsort(-size, kind="stable")  # a set can only be similar to sets of nearly its size
-    size, side = size[order], side[order]
+    size, guest = size[order], guest[order]
     _, codes = np.unique(np.concatenate([sets[i] for i in order]), return_inverse=True)
     starts = np.cumsum(size) - size
     mark = np.zeros(codes.max() + 1, bool)
-    root = np.arange(len(sets))
+    _, first, same = np.unique(node[order], return_index=True, return_inverse=True)
+    root = first[same]
     for i in range(len(sets) - 1):
         end = int(np.searchsorted(-size, -least * size[i] / 100, side="right"))
-        open_ = (root[i + 1:end] != root[i]) & ((side[i] == 0) | (side[i + 1:end] != side[i]))
+        open_ = (root[i + 1:end] != root[i]) & ~(guest[i] & guest[i + 1:end])
         if not open_.any():
             continue
         mine = codes[starts[i]:starts[i] + size[i]]
@@ -167,7 +214,7 @@ def similar_sets(sets: list[np.ndarray], side: np.ndarray, least: int) -> np.nda
         common = np.add.reduceat(mark[codes[starts[i + 1]:stop]], starts[i + 1:end] - starts[i + 1], dtype=np.int64)
         mark[mine] = False
         found = np.flatnonzero(open_ & (100 * common >= least * (size[i] + size[i + 1:end] - common))) + i + 1
-        join(root, np.full(len(found), i), found)
+        unite(root, np.full(len(found), i), found)
     best = np.full(len(sets), len(sets))
     np.minimum.at(best, root, order)
     out = np.empty(len(sets), np.int64)

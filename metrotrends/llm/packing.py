@@ -9,52 +9,33 @@ with a boundary record for each piece.
 
 from __future__ import annotations
 
-import json
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from metrotrends.llm.common import stage
+from metrotrends.llm.tokens import ByteEncoder
 
-# How byte-level BPE vocabularies of this kind split a text before merging.
-SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 ENCODED = "part int, doc_id long, start long, tokens long, ids binary"
 
 
-def load_encoding(tokenizer_json: str) -> tiktoken.Encoding:
-    """A fast encoder with the ids of a byte-level BPE tokenizer file (its JSON content).
-
-    Such files write each byte as a printable character; in vocabularies whose
-    ids follow the order of the merges, the id is also the merge rank.
-    """
-    spec = json.loads(tokenizer_json)
-    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
-    others = [b for b in range(256) if b not in printable]
-    byte_of = {chr(b): b for b in printable} | {chr(256 + k): b for k, b in enumerate(others)}
-    special = {t["content"]: t["id"] for t in spec["added_tokens"]}
-    ranks = {bytes(byte_of[c] for c in word): i for word, i in spec["model"]["vocab"].items() if word not in special}
-    return tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
-
-
 def encode(docs: DataFrame, tokenizer_path: str, end_id: int = 1) -> DataFrame:
     """Token ids of each document (unsigned 32-bit, little-endian) and its offset within its partition."""
     with open(tokenizer_path, encoding="utf-8") as f:
         spec = docs.sparkSession.sparkContext.broadcast(f.read())  # bounded by the vocabulary
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding, part, at = load_encoding(spec.value), TaskContext.get().partitionId(), 0
+        encoder, part, at = ByteEncoder(spec.value), TaskContext.get().partitionId(), 0
         for batch in batches:
             for piece in (batch.slice(i, 256) for i in range(0, batch.num_rows, 256)):
                 ids, starts, counts = [], [], []
                 for text in piece.column("text").to_pylist():
-                    row = encoding.encode(text or "", allowed_special="all")
-                    row.append(end_id)
-                    ids.append(np.array(row, "<u4").tobytes())
+                    row = np.append(encoder.ids(text or ""), end_id)
+                    ids.append(row.astype("<u4").tobytes())
                     starts.append(at)
                     counts.append(len(row))
                     at += len(row)

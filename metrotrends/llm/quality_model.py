@@ -161,5 +161,6 @@ def score_quality(docs: DataFrame, labels: DataFrame, learn: Column | None = Non
         return {"score": model.scores(np.array([model.pool(t, words) for t in texts]))}
 
     scored = annotate(docs, "quality", "score double", score, keep)
-    value = F.col("quality.score")
-    return scored.withColumn("quality", F.struct(value.alias("score"), (value >= threshold).cast("int").alias("predicted")))
+    name = scored.columns[-1]
+    value = F.col(f"{name}.score")
+    return scored.withColumn(name, F.struct(value.alias("score"), (value >= threshold).cast("int").alias("predicted")))

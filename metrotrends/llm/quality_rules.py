@@ -208,4 +208,5 @@ def apply_rules(docs: DataFrame, labels: DataFrame, per_class: int = 500, least_
 
 def keep_good(docs: DataFrame, labels: DataFrame, **options) -> DataFrame:
     """The documents that pass all rules, columns unchanged."""
-    return apply_rules(docs, labels, **options).filter(F.col("rules.kept")).select(docs.columns)
+    judged = apply_rules(docs, labels, **options)
+    return judged.filter(F.col(judged.columns[-1])["kept"]).select(docs.columns)

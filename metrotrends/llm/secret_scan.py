@@ -9,7 +9,6 @@ characters around it.
 from __future__ import annotations
 
 import re
-from bisect import bisect_right
 from dataclasses import dataclass
 
 import numpy as np
@@ -150,7 +149,7 @@ def fit(findings: list[tuple[str, int, int, int]], least_recall: float = 0.98, e
     secrets held back. Findings of one class only give a network that finds nothing.
     """
     rng = np.random.default_rng(seed)
-    windows = [(row, label) for text, start, end, label in findings for row in encode(text, start, end)[:1]]
+    windows = [(row, label) for text, start, end, label in findings for row in encode(text, start, end)]
     y = np.array([w[1] for w in windows], np.float64)
     net = CharNetwork(rng.normal(0, 0.1, (WIDTH, CODES, FILTERS)).astype(np.float32), np.zeros(FILTERS, np.float32), np.r_[rng.normal(0, 0.3, FILTERS), 0.0])
     if len(set(y)) < 2:
@@ -212,9 +211,12 @@ def scan(text: str, net: CharNetwork) -> list[tuple[int, int, str]]:
     end, and judges it whole: a rule may have found only a harmless part of it.
     """
     found = rule_spans(text)
-    others = [m.span() for m in CANDIDATE.finditer(text)]
-    ruled = joined(found)
-    others = [(a, b) for a, b in others if not any(e >= b for _, e in ruled[:bisect_right(ruled, a, key=lambda r: r[0])][-1:])]
+    others, ruled, at = [], joined(found), 0
+    for start, end in (m.span() for m in CANDIDATE.finditer(text)):
+        while at < len(ruled) and ruled[at][1] <= start:
+            at += 1
+        if at == len(ruled) or ruled[at][0] > start or ruled[at][1] < end:
+            others.append((start, end))
     for at in range(0, len(others), 256):
         codes, begins = windows(text, others[at:at + 256])
         best = np.maximum.reduceat(net.scores(codes), begins)
@@ -235,5 +237,6 @@ def find_secrets(docs: DataFrame, findings: list[tuple[str, int, int, int]] | No
         return {"starts": [[s[0] for s in x] for x in spans], "ends": [[s[1] for s in x] for x in spans], "kinds": [[s[2] for s in x] for x in spans]}
 
     found = annotate(docs, "secrets", "starts array<long>, ends array<long>, kinds array<string>", search, keep)
-    spans = F.arrays_zip("secrets.starts", "secrets.ends", "secrets.kinds").cast("array<struct<start:bigint,end:bigint,kind:string>>")
-    return found.withColumn("secrets", spans)
+    name = found.columns[-1]
+    spans = F.arrays_zip(*(f"{name}.{part}" for part in ("starts", "ends", "kinds"))).cast("array<struct<start:bigint,end:bigint,kind:string>>")
+    return found.withColumn(name, spans)

@@ -102,5 +102,6 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, learn: Column | None = No
     """
     model = fit(*labelled_texts(docs, labels, "toxic", learn, per_class))
     scored = annotate(docs, "toxicity", SCHEMA, lambda texts: {"score": [model.score(t) for t in texts]}, keep)
-    score = F.col("toxicity.score")
-    return scored.withColumn("toxicity", F.struct(score.alias("score"), (score >= threshold).cast("int").alias("predicted")))
+    name = scored.columns[-1]
+    score = F.col(f"{name}.score")
+    return scored.withColumn(name, F.struct(score.alias("score"), (score >= threshold).cast("int").alias("predicted")))
