@@ -35,25 +35,28 @@ def align(ends_a: np.ndarray, ends_b: np.ndarray) -> tuple[np.ndarray, np.ndarra
 
     Tokens are linked if their byte ranges overlap. Both arrays rise and have the same last value.
     """
+    ends_a, ends_b = np.append(ends_a, -1), np.append(ends_b, -2)  # where a run must stop
     a, b = ends_a.tolist(), ends_b.tolist()
-    bytes_a, bytes_b = (np.append(e, stop).astype(np.int64).tobytes() for e, stop in ((ends_a, -1), (ends_b, -2)))
+    bytes_a, bytes_b = ends_a.tobytes(), ends_b.tobytes()
     at_a, at_b, lengths = [], [], []
     i = j = 0
-    while i < len(a):
-        if a[i] == b[j]:
-            start, step = i, 1
+    while i < len(a) - 1:
+        x, y = a[i], b[j]
+        if x == y:
+            start, step = i, 4
             i, j = i + 1, j + 1
             while bytes_a[8 * i:8 * (i + step)] == bytes_b[8 * j:8 * (j + step)]:
                 i, j, step = i + step, j + step, 2 * step
-            while step > 1:
+            while step > 4:
                 step //= 2
                 if bytes_a[8 * i:8 * (i + step)] == bytes_b[8 * j:8 * (j + step)]:
                     i, j = i + step, j + step
+            while a[i] == b[j]:
+                i, j = i + 1, j + 1
             at_a.append(start)
             at_b.append(j - i + start)
             lengths.append(i - start)
             continue
-        x, y = a[i], b[j]
         while x != y:
             at_a.append(i)
             at_b.append(j)
@@ -122,10 +125,11 @@ class Aligner:
         upto = np.searchsorted(at_a, upto_a)  # links before the end of each text
         closes = a.ends[at_a] == b.ends[at_b]
         groups = np.concatenate([[0], np.cumsum(closes)])[upto]
-        pairs, codes, counts = np.unique(a.ids[at_a] * self.size_b + b.ids[at_b], return_inverse=True, return_counts=True)
+        linked = pa.array(a.ids[at_a] * self.size_b + b.ids[at_b]).dictionary_encode()
+        pairs, codes = linked.dictionary.to_numpy(), linked.indices.to_numpy()
         values = {"row": rows, "doc_id": doc_ids, "n_a": a.counts, "n_b": b.counts, "n_groups": np.diff(groups, prepend=0),
                   "n_links": np.diff(upto, prepend=0), "groups_sha256": self.digests(a, b, at_a[closes] + 1, at_b[closes] + 1),
-                  "links": codes.astype("<u4").tobytes(), "pairs": pairs, "counts": counts}
+                  "links": codes.astype("<u4").tobytes(), "pairs": pairs, "counts": np.bincount(codes, minlength=len(pairs))}
         return pa.RecordBatch.from_arrays([pa.array([values[f.name]], f.type) for f in BLOCK], schema=BLOCK)
 
     def digests(self, a: Side, b: Side, upto_a: np.ndarray, upto_b: np.ndarray) -> list[str]:
