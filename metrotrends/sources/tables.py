@@ -70,14 +70,14 @@ def read_messages(spark: SparkSession, path: str, streaming: bool = False, limit
 
 
 def read_series(spark: SparkSession, tree_root: str) -> DataFrame:
-    """Published series files (one JSON line per window) as (prefix, trend_id, window_start, count)."""
+    """Published series files (one JSON line per window) as (prefix, trend_id, window_start, count); the prefix of global trends is null."""
     from metrotrends.functions.text import parse_utc_text
 
     df = (spark.read.schema("timestamp string, count long").option("recursiveFileLookup", "true")
           .option("pathGlobFilter", "timeseries.json").json(tree_root))
     path = F.url_decode(F.col("_metadata.file_path"))
-    pattern = r"(\d+)__([^/]+)/timeseries\.json$"
-    return df.select(F.regexp_extract(path, pattern, 1).cast("int").alias("prefix"),
+    pattern = r"(\d+|global)__([^/]+)/timeseries\.json$"
+    return df.select(F.regexp_extract(path, pattern, 1).try_cast("int").alias("prefix"),
                      F.regexp_extract(path, pattern, 2).alias("trend_id"),
                      parse_utc_text(F.col("timestamp"), "yyyy-MM-dd'T'HH:mm:ss'Z'").alias("window_start"), "count")
 

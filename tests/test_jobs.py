@@ -102,3 +102,29 @@ def test_text_fields_of_other_json_types_are_rejected(spark):
     got = checked_records(spark.createDataFrame(rows, "kpartition int, koffset long, payload string"))
     assert {r.koffset: r.reason for r in got.collect()} == {
         0: None, 1: "missing_text", 2: "missing_text", 3: "missing_text", 4: None, 9: "not_a_json_object"}
+
+
+def test_json_arrays_with_fields_of_other_types(spark, workdir):
+    # Made-up messages: numbers where texts belong, and a text where a number does.
+    from metrotrends.plans.publish import json_array_to_lines_job
+
+    with open(f"{workdir}/a.json", "w") as f:
+        f.write('[{"id": 1, "topic": 5, "timestamp": "t", "lat": "3.5", "text": "x", "more": 1}, {"id": 2, "topic": "TECH", "text": {"a": 1}, "lat": 3.5}, {}]')
+    rows = json_array_to_lines_job(spark, f"{workdir}/a.json", f"{workdir}/lines").collect()
+    assert {(r.id, r.topic, r.timestamp, r.lat, r.text) for r in rows} == {(1, None, "t", None, "x"), (2, "TECH", None, 3.5, None), (None,) * 5}
+
+
+def test_global_trees_are_read_back(spark, workdir):
+    import os
+
+    from metrotrends.plans.publish import read_tiles
+    from metrotrends.sources.tables import read_series
+
+    folder = f"{workdir}/global__g1/timeseries/2025-03-10T00:05:00Z/3"
+    os.makedirs(folder)
+    with open(f"{folder}/1_2.json", "w") as f:
+        f.write('[{"lat": 1.5, "lon": 2.5, "count": 7}]')
+    with open(f"{workdir}/global__g1/timeseries.json", "w") as f:
+        f.write('{"timestamp": "2025-03-10T00:05:00Z", "count": 7}\n')
+    assert [(r.trend_id, r.zoom, r.tile_x, r.tile_y, r["count"]) for r in read_tiles(spark, workdir).collect()] == [("g1", 3, 1, 2, 7)]
+    assert [(r.prefix, r.trend_id, r["count"]) for r in read_series(spark, workdir).collect()] == [(None, "g1", 7)]
