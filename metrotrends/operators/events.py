@@ -54,11 +54,3 @@ def route_events(events: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(statistics events for the series and tile writers, the rest for the catalog)."""
     is_stats = F.col("event_type") == EVENT_STATS
     return events.filter(is_stats), events.filter(~is_stats)
-
-
-def union_events(*frames: DataFrame) -> DataFrame:
-    """Bag union of event frames of the tagged schema."""
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out

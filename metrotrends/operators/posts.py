@@ -148,8 +148,3 @@ def late_posts(clean: DataFrame, delay_s: int = 900, ranges: int | None = None)
     late = out.filter(F.col("ts") < F.col("max_prior_ts") - F.expr(f"INTERVAL {int(delay_s)} SECONDS"))
     behind_us = F.unix_micros(F.col("max_prior_ts")) - F.unix_micros(F.col("ts"))
     return late.select("id", "ts", "max_prior_ts", F.floor(behind_us / 1000000).cast("long").alias("behind_s"))
-
-
-def select_by_ids(posts: DataFrame, ids: DataFrame, key: str = "id") -> DataFrame:
-    """The posts whose id is listed in ``ids`` (a semi-join; ``ids`` may be a large table)."""
-    return posts.join(ids.select(key).distinct(), key, "left_semi")
