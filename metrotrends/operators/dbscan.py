@@ -215,7 +215,7 @@ def neighbor_pairs(points: DataFrame, keys: list[str], eps: float = DEFAULT.eps,
     return _pairs_from_blocks(blocked, keys, _pack_count(int(work), params.pack_rows, _parallelism(pts)), eps)
 
 
-def _components(links: DataFrame, core_ids: DataFrame) -> DataFrame:
+def connected_ids(links: DataFrame, core_ids: DataFrame) -> DataFrame:
     """Min-label connected components over undirected links (id_a, id_b); returns (id, label).
 
     Each round propagates the smallest label across links and then jumps
@@ -347,7 +347,7 @@ def _distributed_clusters(points: DataFrame, sizes: DataFrame, keys: list[str],
     lk = _per_unit(_units(flagged, keys, ["id", "embedding", "_core"]), keys, n_packs, links, link_schema)
     lk = lk.transform(materialize)
     forest = lk.filter(F.col("core")).select(F.col("id").alias("id_a"), F.col("root").alias("id_b"))
-    labels = _components(forest, cores)
+    labels = connected_ids(forest, cores)
     core_rows = cores.join(labels, "id").select(*keys, "id", F.col("label").alias("cluster_id"),
                                                F.lit(True).alias("is_core"))
     roots = labels.select(F.col("id").alias("root"), F.col("label").alias("_l"))

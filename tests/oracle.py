@@ -9,7 +9,7 @@ from collections import Counter
 import duckdb
 
 TABLE_NAMES = ("metros", "city_bounds", "posts", "feed_records", "detections", "tile_stats", "map_requests",
-               "story_curves", "heat_points")
+               "story_curves", "heat_points", "spread_events", "spread_tiles")
 
 
 def duck(root: str):
