@@ -16,7 +16,7 @@ from metrotrends.operators.tiles import TILE_KEY, latest_tiles
 from metrotrends.plans.posts import clean
 from metrotrends.plans.publish import write_map_files
 from metrotrends.plans.stories import WINDOW_KEYS, clustering_input, stories_from_members, window_members
-from metrotrends.session import materialize, scratch_path
+from metrotrends.session import materialize, scratch_path, written
 from metrotrends.sinks.files import write_single_file
 from metrotrends.sources import tables
 from metrotrends.streaming.buckets import buckets_of, read_buckets, write_buckets
@@ -48,7 +48,9 @@ def map_archived_posts(spark: SparkSession, root: str, params: Params = DEFAULT)
     members = window_members(posts, params).transform(materialize)
     named = stories_from_members(members, posts, params).select("cluster_id", "name")
     clusters = centroids(members.join(posts.select("id", "embedding"), "id"), [*WINDOW_KEYS, "cluster_id"]).transform(materialize)
-    story = connected_ids(story_links(clusters, params), clusters.select(F.col("cluster_id").alias("id"))).toDF("cluster_id", "story_id")
+    # Spark fails to plan a union of two checkpoints whose constraints name renamed columns.
+    ids = written(clusters.select(F.col("cluster_id").alias("id")), "cluster-ids")
+    story = connected_ids(written(story_links(clusters, params), "story-links"), ids).toDF("cluster_id", "story_id")
 
     heads = clusters.join(named, "cluster_id").join(story, "cluster_id").groupBy("story_id", "location_id", "topic").agg(
         F.min(F.struct("window_start", "cluster_id", "name"))["name"].alias("name"))
