@@ -13,8 +13,9 @@ Physical plan. Each group's size is counted first (a partial aggregate).
 * Groups of at most ``local_group_max`` points are clustered inside one
   pandas call, many groups packed into one call so that per-call overhead is
   paid per pack, not per group.
-* Larger groups are split into ``B = ceil(n / block_rows)`` hash blocks.
-  Every point is sent to the B block pairs it belongs to, and each block pair
+* Larger groups are split into blocks of about ``block_rows`` points around
+  dense spots. Every point is sent to the block pairs in which it may have
+  neighbours, and each block pair
   (at most ~2 x block_rows points) computes its distance matrix with NumPy and
   emits only the pairs within ``eps``. Core flags come from a degree count,
   clusters from iterative min-label propagation over core-core edges (with
@@ -29,11 +30,12 @@ import math
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from metrotrends.config import DEFAULT, Params
+from metrotrends.functions.vectors import euclidean
 from metrotrends.session import materialize
 
 # Distances this close to eps are recomputed from coordinate differences.
@@ -148,21 +150,73 @@ def _local_clusters(points: DataFrame, keys: list[str], n_packs: int, eps: float
     return packed.groupBy("_pack").applyInPandas(run, out_schema)
 
 
-def _with_blocks(points: DataFrame, sizes: DataFrame, keys: list[str], block_rows: int) -> DataFrame:
-    """Adds ``_b`` (number of blocks of the group) and ``_blk`` (this point's block)."""
-    j = points.join(sizes, keys)
-    nb = F.greatest(F.lit(1), F.ceil(F.col("_n") / F.lit(block_rows))).cast("int")
-    return j.withColumn("_b", nb).withColumn("_blk", F.pmod(F.xxhash64("id"), F.col("_b")).cast("int"))
+# Centres kept per group, points looked at to find them, and a cell's radius as a share of eps.
+CENTRES, CENTRE_SAMPLE, CELL_RADIUS = 32, 1024, 0.65
+
+
+def _centres(points: DataFrame, sizes: DataFrame, keys: list[str], eps: float, block_rows: int) -> DataFrame:
+    """(keys, _centres): the middles of dense spots that fill half a block or more, judged on a sample of each group."""
+    order = Window.partitionBy(*keys).orderBy(F.xxhash64("id"), "id")
+    sample = points.withColumn("_r", F.row_number().over(order)).filter(F.col("_r") <= CENTRE_SAMPLE).join(sizes, keys)
+    schema = T.StructType(_schema_of(points, keys) + [T.StructField("_centres", T.ArrayType(T.ArrayType(T.DoubleType())))])
+
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        x = _stack(pdf["embedding"].to_numpy())
+        ii, jj, _ = _close_pairs(x, x, eps, same=True)
+        close = np.eye(len(x), dtype=bool)
+        close[ii, jj] = close[jj, ii] = True
+        free, centres = np.ones(len(x), dtype=bool), []
+        least = max(2, len(x) * block_rows / 2 / pdf["_n"].iloc[0])
+        while len(centres) < CENTRES:
+            near = (close & free).sum(axis=1) * free
+            densest = int(near.argmax())
+            if near[densest] < least:
+                break
+            centres.append(x[close[densest] & free].mean(axis=0).tolist())
+            free &= ~close[densest]
+        out = pdf[keys].iloc[:1].copy()
+        out["_centres"] = [centres]
+        return out
+
+    return sample.groupBy(*keys).applyInPandas(run, schema)
+
+
+def _with_blocks(points: DataFrame, sizes: DataFrame, keys: list[str], eps: float, params: Params) -> DataFrame:
+    """Adds ``_blk``, this point's block, and ``_partners``, the blocks of its group that may hold neighbours.
+
+    A group of more than ``local_group_max`` points is first cut into cells: balls
+    around its dense spots, and the rest. By the triangle inequality a point has no
+    neighbour in a ball whose centre is farther away than the radius plus ``eps``, so
+    it isn't sent there. Cells are then split into hash blocks.
+    """
+    blocks = F.greatest(F.lit(1), F.ceil(F.col("_n") / F.lit(params.block_rows))).cast("int")
+    small = points.join(sizes.filter(F.col("_n") <= params.local_group_max), keys).withColumn("_b", blocks).select(
+        *points.columns, F.pmod(F.xxhash64("id"), F.col("_b")).cast("int").alias("_blk"), F.sequence(F.lit(0), F.col("_b") - 1).alias("_partners"))
+    large = sizes.filter(F.col("_n") > params.local_group_max)
+    if large.isEmpty():
+        return small
+    big = points.join(large.select(*keys), keys, "left_semi")
+    radius, reach = CELL_RADIUS * eps, (1 + CELL_RADIUS) * eps + 1e-6
+    far = F.transform("_centres", lambda c: euclidean(F.col("embedding").cast("array<double>"), c))
+    # Cell 0 is the rest, which every point meets; cell k is the ball around centre k.
+    nearest = F.array_position("_far", F.array_min("_far")).cast("int")
+    cells = big.join(_centres(big, large, keys, eps, params.block_rows), keys).withColumn("_far", far).select(
+        *points.columns, F.when(F.array_min("_far") <= radius, nearest).otherwise(0).alias("_cell"),
+        F.concat(F.array(F.lit(0)), F.filter(F.transform("_far", lambda d, k: F.when(d <= reach, k + 1)), lambda k: k.isNotNull())).alias(
+            "_reach")).transform(materialize)
+    counts = cells.groupBy(*keys, "_cell").agg(F.count(F.lit(1)).alias("_n")).groupBy(*keys).agg(
+        F.map_from_entries(F.collect_list(F.struct("_cell", blocks))).alias("_split"))
+    number = lambda cell, part: (cell * (1 << 20) + part).cast("int")
+    parts = lambda cell: F.transform(F.sequence(F.lit(0), F.col("_split")[cell] - 1), lambda part: number(cell, part))
+    there = F.filter("_reach", lambda cell: F.map_contains_key("_split", cell))
+    return small.unionByName(cells.join(counts, keys).select(
+        *points.columns, number(F.col("_cell"), F.pmod(F.xxhash64("id"), F.col("_split")[F.col("_cell")])).alias("_blk"),
+        F.flatten(F.transform(there, parts)).alias("_partners")))
 
 
 def _pairs_from_blocks(blocked: DataFrame, keys: list[str], n_packs: int, eps: float) -> DataFrame:
     """Emits (keys, id_a, id_b, distance), id_a < id_b, for close pairs from block pairs."""
-    partner = F.explode(F.sequence(F.lit(0), F.col("_b") - 1)).alias("_c")
-    units = blocked.select(*keys, "id", "embedding", "_blk", partner)
-    units = units.select(
-        *keys, "id", "embedding", "_blk",
-        F.least("_blk", "_c").alias("_lo"), F.greatest("_blk", "_c").alias("_hi"),
-    )
+    units = _units(blocked, keys, ["id", "embedding"])
     key_fields = _schema_of(blocked, keys)
     out_schema = T.StructType(key_fields + [
         T.StructField("id_a", T.LongType()), T.StructField("id_b", T.LongType()),
@@ -178,6 +232,8 @@ def _pairs_from_blocks(blocked: DataFrame, keys: list[str], n_packs: int, eps: f
                 ga = gb = g
             else:
                 ga, gb = g[g["_blk"] == lo], g[g["_blk"] == hi]
+            if not (len(ga) and len(gb)):
+                continue
             ida, idb = ga["id"].to_numpy(dtype=np.int64), gb["id"].to_numpy(dtype=np.int64)
             ii, jj, dist = _close_pairs(_stack(ga["embedding"].to_numpy()), _stack(gb["embedding"].to_numpy()),
                                         eps, same=(lo == hi))
@@ -211,7 +267,7 @@ def neighbor_pairs(points: DataFrame, keys: list[str], eps: float = DEFAULT.eps,
     work = sizes.select(
         F.sum(F.col("_n") * F.greatest(F.lit(1), F.ceil(F.col("_n") / F.lit(params.block_rows)))).alias("rows")
     ).first()["rows"] or 0
-    blocked = _with_blocks(pts, sizes, keys, params.block_rows)
+    blocked = _with_blocks(pts, sizes, keys, eps, params)
     return _pairs_from_blocks(blocked, keys, _pack_count(int(work), params.pack_rows, _parallelism(pts)), eps)
 
 
@@ -242,7 +298,7 @@ def connected_ids(links: DataFrame, core_ids: DataFrame) -> DataFrame:
 
 def _units(blocked: DataFrame, keys: list[str], cols: list[str]) -> DataFrame:
     """Every point once per block pair of its group: (keys, cols, _blk, _lo, _hi)."""
-    partner = F.explode(F.sequence(F.lit(0), F.col("_b") - 1)).alias("_c")
+    partner = F.explode("_partners").alias("_c")
     u = blocked.select(*keys, *cols, "_blk", partner)
     return u.select(*keys, *cols, "_blk", F.least("_blk", "_c").alias("_lo"), F.greatest("_blk", "_c").alias("_hi"))
 
@@ -280,7 +336,7 @@ def _distributed_clusters(points: DataFrame, sizes: DataFrame, keys: list[str],
     the lowest cluster among the components it touched.
     """
     n_packs = _pack_count(work_rows, params.pack_rows, _parallelism(points))
-    blocked = _with_blocks(points, sizes, keys, params.block_rows)
+    blocked = _with_blocks(points, sizes, keys, eps, params)
     key_fields = _schema_of(blocked, keys)
 
     deg_schema = T.StructType(key_fields + [T.StructField("id", T.LongType()), T.StructField("_d", T.LongType())])

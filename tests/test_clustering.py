@@ -172,6 +172,22 @@ def test_hot_group_goes_distributed_and_agrees(spark):
     assert len({c for c, _ in dist.values()}) >= 3
 
 
+def test_far_blocks_are_skipped_and_no_pair_is_lost(spark):
+    """Made-up group of ten stories far apart and some noise: most block pairs across stories never meet."""
+    from metrotrends.operators.dbscan import _with_blocks, group_sizes
+
+    rng = np.random.default_rng(4)
+    centres = np.linalg.qr(rng.normal(size=(32, 32)))[0][:10]
+    x = np.concatenate([centres.repeat(200, axis=0) + rng.normal(0, 0.05, (2000, 32)), rng.normal(0, 0.18, (200, 32))])
+    df = spark.createDataFrame([(i, 1, v.tolist()) for i, v in enumerate(x)], "id long, k int, embedding array<double>").cache()
+    split = dataclasses.replace(DEFAULT, local_group_max=500, block_rows=100)
+    near = np.triu(((x[:, None] - x[None]) ** 2).sum(-1) <= DEFAULT.eps ** 2, 1)
+    assert {(r.id_a, r.id_b) for r in neighbor_pairs(df, ["k"], params=split).collect()} == set(zip(*map(np.ndarray.tolist, near.nonzero())))
+    blocked = _with_blocks(df, group_sizes(df, ["k"]), ["k"], DEFAULT.eps, split)
+    sent = blocked.agg(F.avg(F.size("_partners"))).first()[0]
+    assert sent < 0.4 * blocked.select("_blk").distinct().count()
+
+
 def test_in_memory_keywords_agree_with_spark(spark, sf001):
     from metrotrends.operators.lifecycle import keywords_of
 
