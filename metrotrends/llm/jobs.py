@@ -72,6 +72,11 @@ def near_copies(spark: SparkSession, root: str) -> DataFrame:
     return near_dups.mark_near_copies(table(spark, root, "documents"))
 
 
+def without_near_copies(spark: SparkSession, root: str) -> DataFrame:
+    """The documents with one of each group of near copies: the one with the smallest id."""
+    return near_dups.drop_near_copies(table(spark, root, "documents"))
+
+
 def source_mix(spark: SparkSession, root: str) -> DataFrame:
     """How much of every document the weighted mix of sources takes."""
     return mixing.mix_sizes(table(spark, root, "documents"))

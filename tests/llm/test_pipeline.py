@@ -25,3 +25,13 @@ def test_pipeline_of_no_documents(spark, sf001, workdir):
     spark.read.parquet(f"{sf001}/documents.parquet").limit(0).write.parquet(f"{workdir}/documents.parquet")
     spark.read.parquet(f"{sf001}/labels.parquet").limit(0).write.parquet(f"{workdir}/labels.parquet")
     assert corpus_pipeline.run(spark, workdir).count() == 0
+
+
+def test_near_copies_leave_one_document(spark, workdir):
+    """Made-up documents: two near copies, one of its own, and two without words."""
+    from metrotrends.llm import jobs
+
+    words = [f"w{i}" for i in range(60)]
+    texts = [" ".join(words), " ".join(words[:-1] + ["other"]), " ".join(reversed(words)), None, ""]
+    spark.createDataFrame(list(enumerate(texts, 5)), "doc_id long, text string").write.parquet(f"{workdir}/documents.parquet")
+    assert sorted(r.doc_id for r in jobs.without_near_copies(spark, workdir).collect()) == [5, 7, 8, 9]
