@@ -14,6 +14,14 @@ def dot(a: Column, b: Column) -> Column:
     return F.aggregate(F.zip_with(a, b, lambda x, y: x * y), F.lit(0.0), lambda acc, v: acc + v)
 
 
+def dot_sized(a: Column, b: Column, dim: int) -> Column:
+    """``dot`` of two arrays of equal length, as generated code where that length is ``dim``."""
+    plain = F.lit(0.0)
+    for k in range(dim):
+        plain = plain + F.get(a, F.lit(k)) * F.get(b, F.lit(k))
+    return F.when(F.size(a) == dim, plain).otherwise(dot(a, b))
+
+
 def norm(a: Column) -> Column:
     return F.sqrt(F.aggregate(a, F.lit(0.0), lambda acc, v: acc + v * v))
 

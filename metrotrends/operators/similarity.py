@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from metrotrends.config import DEFAULT, Params
-from metrotrends.functions.vectors import dot, norm
+from metrotrends.functions.vectors import dot_sized, norm
 
 _CANDIDATE_SLACK = 1e-7
 
@@ -90,33 +90,29 @@ def similar_pairs(items: DataFrame, keys: list[str], id_col: str, vec_col: str,
     return packed.groupBy("_pack").applyInPandas(run, out_schema).filter(F.col("a") != F.col("b"))
 
 
-def _hour_buckets(start, end, bucket_s: int):
-    lo = F.floor(F.unix_seconds(start) / bucket_s)
-    hi = F.greatest(lo, F.floor(F.unix_seconds(end) / bucket_s))
-    return F.explode(F.sequence(lo, hi))
-
-
 def match_to_live_trends(items: DataFrame, trends: DataFrame, item_key: str, at: str, vec: str,
-                         threshold: float, horizon, bucket_s: int = 3600) -> DataFrame:
-    """Best live trend of each item's (location_id, topic) with cosine strictly over ``threshold``.
-
-    A trend is live at time t when start <= t and (no end or t < end). The
-    equi-join key includes an hour bucket of t, and each trend is expanded to
-    the buckets of its live span (open spans end at ``horizon``), so the join
-    never pairs an item with trends of other hours. The earliest start wins,
-    then the smallest trend_id. Returns (item_key, trend_id, cosine).
+                         params: Params = DEFAULT, bucket_s: int = 3600) -> DataFrame:
+    """Best live trend of each item's (location_id, topic) with cosine strictly over the local threshold.
+
+    A trend is live at time t when start <= t and (no end or t < end). Trends
+    are listed for those hours of their life in which their metro and topic
+    have items, and items meet only the trends of their hour. The earliest
+    start wins, then the smallest trend_id. Returns (item_key, trend_id, cosine).
     """
-    tr = trends.select("trend_id", "location_id", "topic", F.col("centroid").cast("array<double>").alias("_c"),
-                       "start", "end").withColumn("_cn", norm(F.col("_c"))).withColumn(
-        "_bucket", _hour_buckets(F.col("start"), F.coalesce(F.col("end"), horizon), bucket_s))
-    it = items.select(item_key, "location_id", "topic", F.col(at).alias("_at"),
-                      F.col(vec).cast("array<double>").alias("_vec")).withColumn("_vn", norm(F.col("_vec"))).withColumn(
-        "_bucket", F.floor(F.unix_seconds("_at") / bucket_s))
-    j = it.join(tr, ["location_id", "topic", "_bucket"]).filter(
+    key = ["location_id", "topic"]
+    hour = lambda ts: F.floor(F.unix_seconds(ts) / bucket_s)
+    it = items.select(item_key, *key, F.col(at).alias("_at"), F.col(vec).cast("array<double>").alias("_vec"),
+                      hour(F.col(at)).alias("_hour")).withColumn("_vn", norm(F.col("_vec")))
+    tr = trends.select("trend_id", *key, F.col("centroid").cast("array<double>").alias("_c"), "start", "end").withColumn(
+        "_cn", norm(F.col("_c")))
+    live = tr.join(it.select(*key, "_hour").distinct(), key).filter(
+        (F.col("_hour") >= hour(F.col("start"))) & (F.col("end").isNull() | (F.col("_hour") <= hour(F.col("end")))))
+    j = it.join(live, [*key, "_hour"]).filter(
         (F.col("start") <= F.col("_at")) & (F.col("end").isNull() | (F.col("_at") < F.col("end"))))
     # Norms are computed once per item and per trend; each candidate pair only needs the dot product.
     ok = (F.size("_vec") == F.size("_c")) & (F.col("_vn") > 0) & (F.col("_cn") > 0)
-    j = j.withColumn("cosine", F.when(ok, dot(F.col("_vec"), F.col("_c")) / (F.col("_vn") * F.col("_cn"))))
-    j = j.filter(F.col("cosine") > threshold)
+    product = dot_sized(F.col("_vec"), F.col("_c"), params.vector_dim)
+    j = j.withColumn("cosine", F.when(ok, product / (F.col("_vn") * F.col("_cn"))))
+    j = j.filter(F.col("cosine") > params.local_threshold)
     best = j.groupBy(item_key).agg(F.min_by(F.struct("trend_id", "cosine"), F.struct("start", "trend_id")).alias("_m"))
     return best.select(item_key, F.col("_m.trend_id").alias("trend_id"), F.col("_m.cosine").alias("cosine"))

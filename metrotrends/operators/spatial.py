@@ -1,19 +1,22 @@
 """City boundaries, metro grids and areal statistics.
 
 Boundaries are rings of (x, y) points in Web Mercator metres, read with
-even-odd fill. Cells and points meet boundaries through an equi-join on a
-coarse grid bucket followed by exact geometry, never a cross join.
+even-odd fill. Points meet boundaries through an equi-join on a coarse grid
+bucket followed by exact geometry, never a cross join. Grids are filled by one
+sweep over each boundary.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Side of the coarse buckets used to pair points or cells with boundaries, metres.
+# Side of the coarse buckets used to pair points with boundaries, metres.
 BUCKET_M = 10000.0
 
 
@@ -33,17 +36,20 @@ def city_boxes(cities: DataFrame) -> DataFrame:
         "maxy", F.array_max(F.transform(pts, lambda p: p["y"])))
 
 
+def grid_frames(cities: DataFrame, size: float = 1000.0) -> DataFrame:
+    """Per metro the lower left corner (left, bottom) of its joint city box and its whole cells (nx, ny) each way, at least one."""
+    boxes = city_boxes(cities).groupBy("location_id").agg(
+        F.min("minx").alias("left"), F.min("miny").alias("bottom"), F.max("maxx").alias("_right"), F.max("maxy").alias("_top"))
+    cells = lambda low, high: F.greatest(F.lit(1), F.floor((F.col(high) - F.col(low)) / size)).cast("int")
+    return boxes.select("location_id", "left", "bottom", cells("left", "_right").alias("nx"), cells("bottom", "_top").alias("ny"))
+
+
 def grid_cover(cities: DataFrame, size: float = 1000.0) -> DataFrame:
     """Square cells over each metro's joint city box; the partial last strip is left out."""
-    boxes = city_boxes(cities).groupBy("location_id").agg(
-        F.min("minx").alias("minx"), F.min("miny").alias("miny"), F.max("maxx").alias("maxx"),
-        F.max("maxy").alias("maxy"))
-    nx = F.greatest(F.lit(1), F.floor((F.col("maxx") - F.col("minx")) / size)).cast("int")
-    ny = F.greatest(F.lit(1), F.floor((F.col("maxy") - F.col("miny")) / size)).cast("int")
-    g = boxes.select("location_id", "minx", "miny", F.explode(F.sequence(F.lit(0), nx - 1)).alias("i"), ny.alias("_ny"))
-    g = g.select("location_id", "minx", "miny", "i", F.explode(F.sequence(F.lit(0), F.col("_ny") - 1)).alias("j"))
-    x0 = F.col("minx") + F.col("i") * size
-    y0 = F.col("miny") + F.col("j") * size
+    g = grid_frames(cities, size).withColumn("i", F.explode(F.sequence(F.lit(0), F.col("nx") - 1)))
+    g = g.withColumn("j", F.explode(F.sequence(F.lit(0), F.col("ny") - 1)))
+    x0 = F.col("left") + F.col("i") * size
+    y0 = F.col("bottom") + F.col("j") * size
     return g.select("location_id", "i", "j", x0.alias("x0"), y0.alias("y0"), (x0 + size).alias("x1"),
                     (y0 + size).alias("y1"), (x0 + size / 2).alias("center_x"), (y0 + size / 2).alias("center_y"))
 
@@ -58,39 +64,41 @@ def ring_edges(rings) -> np.ndarray:
     return edges[edges[:, 1] != edges[:, 3]]
 
 
-def covered_fraction(rings, x0: float, y0: float, x1: float, y1: float) -> float:
-    """Share of the rectangle inside the rings' even-odd region."""
-    return _covered(ring_edges(rings), x0, y0, x1, y1)
+def row_shares(edges: np.ndarray, xs: np.ndarray, y0: float, y1: float) -> np.ndarray:
+    """Share of each cell of one grid row that lies in the edges' even-odd region.
 
-
-def _covered(edges: np.ndarray, x0: float, y0: float, x1: float, y1: float) -> float:
-    """The rectangle is cut into horizontal strips within which no two edges cross.
-
-    Strips end where an edge ends, meets another edge or meets a side of the
-    rectangle. So in each strip the region's width changes linearly, and its
-    value half-way up times the height is the exact area, however rings overlap.
+    ``xs`` are the cells' sides from left to right. The row is cut into strips
+    within which no edge ends or meets another, so the region there consists
+    of trapezoids. A cell's part of them is its area right of their left edges
+    less that right of their right edges, which is exact however rings overlap.
     """
     xa, ya, xb, yb = edges[(np.minimum(edges[:, 1], edges[:, 3]) < y1) & (np.maximum(edges[:, 1], edges[:, 3]) > y0)].T
-    if not len(xa) or x1 <= x0 or y1 <= y0:
-        return 0.0
+    if not len(xa):
+        return np.zeros(len(xs) - 1)
     slope = (xb - xa) / (yb - ya)
-    base = xa - slope * ya
     with np.errstate(divide="ignore", invalid="ignore"):
-        meet = (base[None, :] - base[:, None]) / (slope[:, None] - slope[None, :])
-        sides = np.concatenate([(x0 - base) / slope, (x1 - base) / slope])
-    cuts = np.concatenate([ya, yb, meet.ravel(), sides, [y0, y1]])
+        base = xa - slope * (ya - y0)
+        meet = y0 + (base[None, :] - base[:, None]) / (slope[:, None] - slope[None, :])
+    cuts = np.concatenate([ya, yb, meet.ravel(), [y0, y1]])
     cuts = np.unique(cuts[(cuts >= y0) & (cuts <= y1)])
-    middle = (cuts[1:] + cuts[:-1])[:, None] / 2
+    heights, middle = np.diff(cuts), (cuts[1:] + cuts[:-1])[:, None] / 2
     active = (np.minimum(ya, yb) < middle) & (np.maximum(ya, yb) > middle)
-    x = np.clip(np.sort(np.where(active, base + slope * middle, np.inf), axis=1), x0, x1)
-    pairs = x.shape[1] // 2 * 2
-    width = (x[:, 1:pairs:2] - x[:, 0:pairs:2]).sum(axis=1)
-    return float(width @ np.diff(cuts) / ((x1 - x0) * (y1 - y0)))
-
-
-@F.pandas_udf(T.DoubleType())
-def covered_fraction_udf(rings: pd.Series, x0: pd.Series, y0: pd.Series, x1: pd.Series, y1: pd.Series) -> pd.Series:
-    return pd.Series([covered_fraction(r, a, b, c, d) for r, a, b, c, d in zip(rings, x0, y0, x1, y1)], dtype="float64")
+    order = np.argsort(np.where(active, xa + slope * (middle - ya), np.inf), axis=1)
+    covered = np.zeros((len(heights), len(xs) - 1))
+    for rank in range(int(active.sum(1).max())):
+        strip = np.flatnonzero(active.sum(1) > rank)
+        edge = order[strip, rank]
+        ends = [xa[edge] + slope[edge] * (cuts[strip + k] - ya[edge]) for k in (0, 1)]
+        covered[strip] += (-1) ** rank * _right_of(np.minimum(*ends)[:, None], np.maximum(*ends)[:, None], xs)
+    whole = (covered == np.diff(xs)).all(0)
+    return np.where(whole, 1.0, np.clip(heights @ covered / (np.diff(xs) * (y1 - y0)), 0, 1))
+
+
+def _right_of(low: np.ndarray, high: np.ndarray, xs: np.ndarray) -> np.ndarray:
+    """Mean width of each cell's part to the right of a straight edge that runs from ``low`` to ``high``."""
+    with np.errstate(divide="ignore", invalid="ignore"):
+        upto = np.where(xs <= low, 0, np.where(xs >= high, xs - (low + high) / 2, (xs - low) ** 2 / (2 * (high - low))))
+    return np.where(xs[:-1] >= high, np.diff(xs), np.diff(upto, axis=1))
 
 
 def _bucket_cells(df: DataFrame, minx: str, miny: str, maxx: str, maxy: str) -> DataFrame:
@@ -99,25 +107,36 @@ def _bucket_cells(df: DataFrame, minx: str, miny: str, maxx: str, maxy: str) ->
     return df.select("*", F.explode(bx).alias("_bx")).select("*", F.explode(by).alias("_by"))
 
 
-def cell_city_overlap(cells: DataFrame, cities: DataFrame) -> DataFrame:
-    """(location_id, i, j, center_x, center_y, city, state, population, r) for boxes that overlap.
+def city_cells(cities: DataFrame, frames: DataFrame, size: float = 1000.0) -> DataFrame:
+    """The columns of ``cities`` but for the rings, their box, and (i, j, center_x, center_y, r) for each cell that a city covers in part.
 
-    Cells and city boxes meet on shared coarse buckets of their metro; each
-    pair is kept once, in the bucket holding the larger of the two lower-left
-    corners, and r is the exactly clipped share of the cell inside the city.
+    ``frames`` are the metros' grids. Each city's boundary is read once and
+    swept row by row over the grid of its metro; r is the covered share.
     """
-    boxes = city_boxes(cities)
-    cb = _bucket_cells(boxes.select("location_id", "city", "state", "population", "rings", "minx", "miny", "maxx",
-                                    "maxy"), "minx", "miny", "maxx", "maxy")
-    cl = _bucket_cells(cells, "x0", "y0", "x1", "y1")
-    j = cl.join(cb, ["location_id", "_bx", "_by"]).filter(
-        (F.col("x0") < F.col("maxx")) & (F.col("x1") > F.col("minx")) & (F.col("y0") < F.col("maxy"))
-        & (F.col("y1") > F.col("miny")))
-    owner_x = F.floor(F.greatest(F.col("x0"), F.col("minx")) / BUCKET_M)
-    owner_y = F.floor(F.greatest(F.col("y0"), F.col("miny")) / BUCKET_M)
-    j = j.filter((F.col("_bx") == owner_x) & (F.col("_by") == owner_y))
-    return j.select("location_id", "i", "j", "center_x", "center_y", "city", "state", "population", "minx", "maxx",
-                    "miny", "maxy", covered_fraction_udf("rings", "x0", "y0", "x1", "y1").alias("r"))
+    boxes = city_boxes(cities).join(frames, "location_id")
+    kept = [f for f in boxes.schema if f.name not in ("rings", *frames.columns[1:])]
+    cells = [T.StructField("i", T.IntegerType()), T.StructField("j", T.IntegerType())]
+    cells += [T.StructField(name, T.DoubleType()) for name in ("center_x", "center_y", "r")]
+
+    def sweep(city) -> Iterator[pd.DataFrame]:
+        first = max(0, int((city.minx - city.left) // size))
+        xs = city.left + size * np.arange(first, min(city.nx, int((city.maxx - city.left) // size) + 1) + 1)
+        edges = ring_edges(city.rings)
+        for j in range(max(0, int((city.miny - city.bottom) // size)), min(city.ny, int((city.maxy - city.bottom) // size) + 1)):
+            y0 = city.bottom + j * size
+            shares = row_shares(edges, xs, y0, y0 + size) if len(xs) > 1 else np.empty(0)
+            at = np.flatnonzero(shares > 0)
+            yield pd.DataFrame({"i": at + first, "j": j, "center_x": xs[at] + size / 2, "center_y": y0 + size / 2, "r": shares[at]})
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for city in (c for batch in batches for c in batch.itertuples(index=False)):
+            rows = list(sweep(city))
+            if rows:
+                yield pd.concat(rows).assign(**{f.name: getattr(city, f.name) for f in kept})
+
+    # Few rows, much work in each: a fixed number of tasks keeps them apart.
+    spread = boxes.dropna(subset=["minx"]).repartition(cities.sparkSession.sparkContext.defaultParallelism, "location_id", "city")
+    return spread.mapInPandas(run, T.StructType(kept + cells))
 
 
 def points_in_polygons(points: DataFrame, bounds: DataFrame) -> DataFrame:

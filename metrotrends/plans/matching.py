@@ -26,17 +26,11 @@ def trend_lifetimes(events: DataFrame) -> DataFrame:
     return act.join(ends, "trend_id", "left")
 
 
-def _horizon(df: DataFrame, col: str):
-    latest = df.agg(F.max(col)).first()[0]
-    return F.lit(latest).cast("timestamp")
-
-
 def match_posts(spark: SparkSession, root: str, params: Params = DEFAULT) -> DataFrame:
     posts = clean(spark, root, params, ["location_id", "topic", "ts", "embedding"]).filter(
         F.col("embedding").isNotNull()).transform(materialize)
     trends = trend_lifetimes(tables.detections(spark, root))
-    return match_to_live_trends(posts, trends, "id", "ts", "embedding", params.local_threshold,
-                                _horizon(posts, "ts")), posts, trends
+    return match_to_live_trends(posts, trends, "id", "ts", "embedding", params), posts, trends
 
 
 def match_posts_to_trends(spark: SparkSession, root: str, params: Params = DEFAULT) -> DataFrame:
@@ -52,8 +46,7 @@ def match_clusters_to_trends(spark: SparkSession, root: str, params: Params = DE
     cents = centroids(vecs, ["location_id", "topic", "window_start", "cluster_id"]).withColumn(
         "window_end", F.col("window_start") + F.expr(f"INTERVAL {params.cluster_window_s} SECONDS"))
     trends = trend_lifetimes(tables.detections(spark, root))
-    m = match_to_live_trends(cents, trends, "cluster_id", "window_end", "centroid", params.local_threshold,
-                             _horizon(cents, "window_end"))
+    m = match_to_live_trends(cents, trends, "cluster_id", "window_end", "centroid", params)
     out = cents.select("cluster_id").join(m, "cluster_id", "left")
     return out.select("cluster_id", F.when(F.col("trend_id").isNotNull(), "absorbed").otherwise("new").alias("status"),
                       "trend_id", "cosine")

@@ -41,10 +41,10 @@ def grid_cover(spark: SparkSession, root: str) -> DataFrame:
 
 def weighted_overlap(spark: SparkSession, root: str) -> DataFrame:
     """Per (cell, populated city): covered share r and population weight w within the metro."""
-    cities = joined_cities(spark, root).filter(F.col("population").isNotNull())
+    listed = joined_cities(spark, root)
+    cities = listed.filter(F.col("population").isNotNull())
     totals = cities.groupBy("location_id").agg(F.sum("population").alias("_pop"))
-    cells = S.grid_cover(joined_cities(spark, root))
-    ov = S.cell_city_overlap(cells, cities)
+    ov = S.city_cells(cities, S.grid_frames(listed))
     return ov.join(totals, "location_id").withColumn("w", F.col("population") / F.col("_pop"))
 
 
@@ -65,7 +65,7 @@ def areal_grid_overlay(spark: SparkSession, root: str, total: int = 1000) -> Dat
 
 def kernel_surface(spark: SparkSession, root: str, total: int = 1000) -> DataFrame:
     """Gaussian kernel surface from population-weighted city centres, scaled to a maximum of 1."""
-    ov = weighted_overlap(spark, root).filter(F.col("r") > 0)
+    ov = weighted_overlap(spark, root)
     cx = (F.col("minx") + F.col("maxx")) / 2
     cy = (F.col("miny") + F.col("maxy")) / 2
     s = 0.2 * (F.col("maxx") - F.col("minx"))

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from metrotrends.operators.locate import with_location
-from metrotrends.operators.spatial import covered_fraction, points_in_polygons
+from metrotrends.operators.spatial import points_in_polygons, ring_edges, row_shares
 from metrotrends.plans import spatial as S
 
 
@@ -17,6 +17,10 @@ HOLE = ring((2, 2), (8, 2), (8, 8), (2, 8))
 ELL = ring((0, 0), (10, 0), (10, 4), (4, 4), (4, 10), (0, 10))
 
 
+def covered_fraction(rings, x0, y0, x1, y1):
+    return row_shares(ring_edges(rings), np.array([x0, x1], float), y0, y1)[0]
+
+
 def test_clipped_shares_by_hand():
     assert covered_fraction([SQUARE], 0, 0, 10, 10) == pytest.approx(1.0)
     assert covered_fraction([SQUARE], 5, 5, 15, 15) == pytest.approx(0.25)
@@ -29,6 +33,28 @@ def test_clipped_shares_by_hand():
     assert covered_fraction([ELL], 5, 5, 10, 10) == 0.0
 
 
+def test_swept_rows_agree_with_fine_point_grids():
+    rng = np.random.default_rng(11)
+    xs = np.arange(0, 13, 3.0)
+    for _ in range(20):
+        # Made-up rings that cross themselves and each other.
+        rings = [ring(*rng.uniform(-1, 13, (int(rng.integers(3, 9)), 2))) for _ in range(2)]
+        edges = ring_edges(rings)
+        got = np.array([row_shares(edges, xs, y, y + 3) for y in xs[:-1]])
+        x, y = np.meshgrid((np.arange(480) + 0.5) / 40, (np.arange(480) + 0.5) / 40)
+        inside = np.zeros(x.shape, bool)
+        for xa, ya, xb, yb in edges:
+            inside ^= ((ya > y) != (yb > y)) & (x < xa + (y - ya) * (xb - xa) / (yb - ya))
+        np.testing.assert_allclose(got, inside.reshape(4, 120, 4, 120).mean((1, 3)), atol=0.02)
+
+
+def test_whole_cells_are_covered_exactly():
+    # Many corners on the sides cut the row into uneven strips; a share just below 1 would lose a message.
+    steps = np.sort(np.random.default_rng(2).uniform(0, 3000, 50))
+    shape = ring((-1, -1), (9001, -1), *[(9001 + k % 2, y) for k, y in enumerate(steps)], (9001, 3001), (-1, 3001))
+    assert (row_shares(ring_edges([shape]), np.arange(0, 9001, 1000.0), 1000, 2000) == 1).all()
+
+
 def test_points_in_polygons_even_odd(spark):
     # Made-up boundary with a hole and points inside, in the hole and outside.
     bounds = spark.createDataFrame([("Donut", "QX", [SQUARE, HOLE])],
