@@ -106,13 +106,6 @@ def run_thin_by_zoom(spark: SparkSession, root: str, out: str, seed: int = 7) ->
     return write_files(thinned_tile_files(spark, root, seed), out)
 
 
-def run_export_tiled_dataset(spark: SparkSession, root: str, out: str, seed: int = 7) -> DataFrame:
-    """Writes the simulator's tiles, series arrays and catalog entries; returns receipts."""
-    from metrotrends.plans.heat import export_tiled_dataset
-
-    return write_files(export_tiled_dataset(spark, root, seed).select("path", "content"), out)
-
-
 def run_export_messages(spark: SparkSession, root: str, out: str) -> DataFrame:
     """Writes clean posts renumbered in time order as JSON lines globally sorted by id."""
     from metrotrends.plans.publish import export_messages, write_messages_json

@@ -4,7 +4,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from metrotrends.plans import jobs
+from metrotrends.plans import heat, jobs
 from metrotrends.plans import posts as P
 from metrotrends.plans.publish import publish
 from metrotrends.sources import tables
@@ -128,3 +128,18 @@ def test_global_trees_are_read_back(spark, workdir):
         f.write('{"timestamp": "2025-03-10T00:05:00Z", "count": 7}\n')
     assert [(r.trend_id, r.zoom, r.tile_x, r.tile_y, r["count"]) for r in read_tiles(spark, workdir).collect()] == [("g1", 3, 1, 2, 7)]
     assert [(r.prefix, r.trend_id, r["count"]) for r in read_series(spark, workdir).collect()] == [(None, "g1", 7)]
+
+
+def test_tiled_dataset_catalog_lists_every_file(spark, sf0001, workdir):
+    receipts = heat.write_tiled_dataset(spark, sf0001, workdir).collect()
+    first = tree_digest(workdir)
+    assert {r.path for r in receipts} == set(first) and len(receipts) == len(first)
+    entries = json.load(open(f"{workdir}/catalog.json"))
+    listed = {"catalog.json"} | {e["timeseries_url"] for e in entries}
+    tiles = {(e["tile_dir"], zoom, name) for e in entries for zoom, names in e["tile_index"].items() for name in names}
+    found = {(p.split("/")[0], *p.removesuffix(".geojson").split("/")[3:]) for p in first if p.endswith(".geojson")}
+    assert tiles == found and listed == {p for p in first if not p.endswith(".geojson")}
+    series = json.load(open(f"{workdir}/{entries[0]['timeseries_url']}"))
+    assert [p["timestamp"] for p in series] == sorted(p["timestamp"] for p in series)
+    heat.write_tiled_dataset(spark, sf0001, workdir).count()
+    assert tree_digest(workdir) == first
