@@ -121,6 +121,18 @@ def test_window_counts_sum_to_posts(spark, sf001):
     assert j.filter(F.col("s").isNull() | F.col("n").isNull() | (F.col("s") != F.col("n"))).count() == 0
 
 
+def test_windows_of_a_trend_with_a_post_dated_far_ahead(spark):
+    from metrotrends.operators.series import trend_window_counts
+
+    # Made-up posts: one trend with a wrong clock, other posts of its key during its life and before it.
+    rows = [(1, 7, 3, "A", "2025-01-01 00:01:00"), (2, 7, 3, "A", "9998-12-31 00:00:00"), (3, 0, 3, "A", "2025-01-01 02:00:00"),
+            (4, 0, 3, "A", "2024-12-31 23:59:00"), (5, 0, 3, "B", "2025-01-01 03:00:00"), (6, 0, 4, "A", "2025-01-01 03:00:00")]
+    posts = spark.createDataFrame(rows, "id long, d_trend_id int, location_id int, topic string, at string").withColumn(
+        "ts", F.to_timestamp("at"))
+    got = sorted((str(r.w), r["count"]) for r in trend_window_counts(posts).select(F.col("window_start").cast("string").alias("w"), "count").collect())
+    assert got == [("2025-01-01 00:00:00", 1), ("2025-01-01 02:00:00", 0), ("9998-12-31 00:00:00", 1)]
+
+
 def test_reprojection_round_trip(spark, sf001):
     from metrotrends.functions import geo
     from metrotrends.plans import heat
