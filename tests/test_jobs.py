@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from metrotrends.plans import heat, jobs
 from metrotrends.plans import posts as P
 from metrotrends.plans.publish import publish
+from metrotrends.sinks.files import write_files
 from metrotrends.sources import tables
 from oracle import spark_rows
 
@@ -143,3 +144,13 @@ def test_tiled_dataset_catalog_lists_every_file(spark, sf0001, workdir):
     assert [p["timestamp"] for p in series] == sorted(p["timestamp"] for p in series)
     heat.write_tiled_dataset(spark, sf0001, workdir).count()
     assert tree_digest(workdir) == first
+
+
+def test_files_go_where_spark_writes(spark, workdir, monkeypatch):
+    files = spark.createDataFrame([("a/one.txt", "1")], "path string, content string")
+    monkeypatch.setattr(spark.sparkContext, "master", "spark://made-up:7077")  # what a cluster's session says
+    assert write_files(files, f"{workdir}/shared").count() == 1
+    spark.sparkContext._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.made-up.link./mounted", f"file://{workdir}")
+    assert write_files(files, "viewfs://made-up/mounted/store").count() == 1
+    for folder in ("shared", "store"):
+        assert open(f"{workdir}/{folder}/a/one.txt").read() == "1"
