@@ -1,4 +1,7 @@
+import time
+
 import numpy as np
+import xxhash
 from pyspark.sql import functions as F
 
 from metrotrends.operators.embedding import embed
@@ -57,3 +60,14 @@ def test_command_line_finds_jobs():
     from metrotrends.plans import catalog
 
     assert find_job("build_catalog") is catalog.build_catalog
+
+
+def test_hashed_embedding_takes_time_by_words_not_slots(spark):
+    dim, texts = 1024, [" ".join(f"w{(k * j) % 97}" for j in range(60)) for k in range(1, 200)]
+    start = time.time()
+    got = {r.t: r.embedding for r in embed(spark.createDataFrame([(t,) for t in [*texts, "", None]], "t string"), "t", dim=dim).collect()}
+    assert time.time() - start < 30
+    assert got[""] is None and got[None] is None
+    for text in texts:
+        counts = np.bincount([xxhash.xxh64_intdigest(w, 42) % dim for w in text.split()], minlength=dim)
+        assert np.allclose(got[text], counts / np.linalg.norm(counts), atol=1e-12)
