@@ -6,6 +6,7 @@ import os
 import random
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 import sentencepiece
 from tokenizers import Tokenizer
@@ -70,3 +71,15 @@ def test_runs_of_equal_tokens_are_jumped():
 
 def test_no_documents(spark):
     assert alignment.compare_tokenizers(spark.createDataFrame([], "doc_id long, text string"), *files()).count() == 0
+
+
+def test_few_blocks_are_held_at_a_time(spark):
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 2)
+    try:
+        docs = spark.createDataFrame([(k, f"text number {k}") for k in range(24)], "doc_id long, text string").coalesce(1)
+        blocks = alignment.link_tokens(docs, *files())
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    parts = [pq.ParquetFile(path.removeprefix("file://")).metadata for path in blocks.inputFiles()]
+    assert sum(p.num_rows for p in parts) == 12
+    assert max(p.row_group(k).num_rows for p in parts for k in range(p.num_row_groups)) <= 4
