@@ -5,6 +5,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import metrotrends.operators.dbscan as dbscan_module
 from metrotrends.config import DEFAULT
 from metrotrends.operators.dbscan import dbscan, neighbor_pairs
 from metrotrends.operators.keywords import top_keywords
@@ -198,3 +199,13 @@ def test_in_memory_keywords_agree_with_spark(spark, sf001):
     spark_kw = {r.cluster_id: r.keywords for r in stories.trending_stories_by_window(spark, sf001).collect()}
     got = {r.cluster_id: keywords_of([t.text for t in r.texts]) for r in texts.collect()}
     assert got == spark_kw and len(got) > 0
+
+
+def test_points_of_large_groups_are_copied_to_few_places(spark, monkeypatch):
+    noise = np.random.default_rng(3).normal(size=(1600, 4)).tolist()
+    points = spark.createDataFrame([(1, k, v) for k, v in enumerate(noise)], "k int, id long, embedding array<double>")
+    copies, units = [], dbscan_module._units
+    monkeypatch.setattr(dbscan_module, "_units", lambda *a: copies.append(units(*a)) or copies[-1])
+    params = dataclasses.replace(DEFAULT, local_group_max=0, block_rows=50)
+    dbscan_module.dbscan(points, ["k"], 0.2, 3, params=params).count()
+    assert copies and all(c.count() <= 5 * 1600 for c in copies)
