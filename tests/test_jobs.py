@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from metrotrends.plans import heat, jobs
 from metrotrends.plans import posts as P
-from metrotrends.plans.publish import publish
+from metrotrends.plans.publish import publish, read_tiles
 from metrotrends.sinks.files import write_files
 from metrotrends.sources import tables
 from oracle import spark_rows
@@ -154,3 +154,13 @@ def test_files_go_where_spark_writes(spark, workdir, monkeypatch):
     assert write_files(files, "viewfs://made-up/mounted/store").count() == 1
     for folder in ("shared", "store"):
         assert open(f"{workdir}/{folder}/a/one.txt").read() == "1"
+
+
+def test_tiles_are_read_many_files_a_task(spark, workdir):
+    files = spark.range(600).selectExpr("concat('1__t', id % 3, '/timeseries/2025-03-09T10:05:00Z/12/', id, '_7.json') path",
+                                        """concat('[{"lat":1.5,"lon":2.5,"count":', id, '},{"lat":null,"lon":0.5,"count":1}]') content""")
+    assert write_files(files, workdir).count() == 600
+    points = read_tiles(spark, workdir)
+    assert points.rdd.getNumPartitions() <= 8
+    rows = points.filter("lat is not null").collect()
+    assert points.count() == 1200 and {(r.trend_id, r.tile_x, r.tile_y, r["count"]) for r in rows} == {(f"t{k % 3}", k, 7, k) for k in range(600)}
